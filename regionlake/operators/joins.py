@@ -8,6 +8,8 @@ back to an ordinary shuffle join that adaptive execution can still convert.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,27 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+_checked: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1.
+
+    The answer is remembered for the same DataFrame object, so a lookup
+    shared by several joins is counted once.
+    """
+    key = (max_rows,)
+    try:
+        known = _checked.get(df, {})
+    except TypeError:
+        known = {}
+    if key not in known:
+        known[key] = df.limit(max_rows + 1).count() <= max_rows
+        try:
+            _checked[df] = known
+        except TypeError:
+            pass
+    return known[key]
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
