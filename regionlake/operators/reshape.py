@@ -58,6 +58,24 @@ def unpivot_wide(
     return df.unpivot(ids, value_cols, name_col, value_col)
 
 
+def spread(df: DataFrame, cols: list[str], partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows over at least the cluster's parallelism before a row expansion.
+
+    A compact input (a wide table is small in bytes) can arrive as one file
+    split; expanding it hundreds of times inside that one task would
+    serialise the job.  An explicit partition count is kept by adaptive
+    execution, unlike a rebalance, which would coalesce the small input
+    back into one partition.
+    """
+    spark = df.sparkSession
+    if partitions is None:
+        partitions = max(
+            spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")),
+        )
+    return df.repartition(partitions, *cols)
+
+
 def one_row_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Keep one version per key, chosen deterministically.
 

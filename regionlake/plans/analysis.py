@@ -277,6 +277,13 @@ def subnational_policy_frame(policy: DataFrame, index: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- jobs
 
 
+def covid_search_daily(wh: Warehouse, regions: DataFrame) -> DataFrame:
+    """Daily mean interest in covid-group symptoms for the given regions."""
+    keys = maybe_broadcast(regions.select(F.col("id").alias("regionId")))
+    rows = wh.fact_searches.join(keys, "regionId", "left_semi")
+    return search_group_frame(rows, wh.dim_symptom, groups=["covid"])
+
+
 def _level0(wh: Warehouse) -> DataFrame:
     return wh.dim_region.where(F.col("aggregation_level") == 0)
 
@@ -338,10 +345,7 @@ def search_top_symptoms(spark: SparkSession, raw_dir: str) -> DataFrame:
 def search_cases_lead_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
     level0 = _level0(wh)
-    level0_ids = maybe_broadcast(level0.select(F.col("id").alias("regionId")))
-    covid = search_group_frame(
-        wh.fact_searches.join(level0_ids, "regionId", "left_semi"), wh.dim_symptom, groups=["covid"]
-    )
+    covid = covid_search_daily(wh, level0)
     cases = wh.fact_daily(level=0, feeds=("cases",))
     return lead_lag_frame(covid, cases, level0)
 

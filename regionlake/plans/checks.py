@@ -120,7 +120,7 @@ def totals_consistency_frame(cases: DataFrame) -> DataFrame:
     are present.  The window is per key, bounded by its calendar.
     """
     rows = cases.where(F.col("date").isNotNull())
-    versions = rows.groupBy(*cases.columns).agg()
+    versions = rows.distinct()
     per_day = versions.groupBy("key", "date").agg(
         (F.count(F.lit(1)) == 1).alias("clean"),
         F.max("total_confirmed").cast("bigint").alias("total"),

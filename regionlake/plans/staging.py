@@ -18,7 +18,7 @@ from regionlake.functions.dates import parse_date, with_year_month
 from regionlake.functions.text import is_letters, topic_flag, trim_code
 from regionlake.operators.joins import enrich_by_key, lookup_join, translate_codes
 from regionlake.operators.quality import check_row, enforce, report, unpivot_cardinality
-from regionlake.operators.reshape import narrow_columns, unpivot_wide
+from regionlake.operators.reshape import narrow_columns, spread
 from regionlake.schemas import (
     CASE_MEASURES,
     MOBILITY_MEASURES,
@@ -87,32 +87,47 @@ def search_symptom_columns(wide: DataFrame, prefix: str = SEARCH_PREFIX) -> list
     return [c for c in wide.columns if c.startswith(prefix)]
 
 
+def search_symptom_names(wide: DataFrame, prefix: str = SEARCH_PREFIX) -> list[str]:
+    """Symptom names of a wide search table: its value columns without the prefix."""
+    return [c[len(prefix):] for c in search_symptom_columns(wide, prefix)]
+
+
 def search_wide_frame(wide: DataFrame, region_keys: DataFrame, prefix: str = SEARCH_PREFIX) -> DataFrame:
-    """Wide search rows with matched keys, typed, with symptom names as column names.
+    """Wide search rows with an exactly matching key: key, parsed date, country and a ``cells`` array.
 
-    Joining, parsing the date and casting values happen here, before the
-    row expansion, so each is done once per wide row rather than once per
-    symptom.
+    The symptom cells are packed, as delivered, into one array in column
+    order (names from :func:`search_symptom_names`).  Joining and parsing
+    the date happen once per wide row; the rows are spread over the
+    cluster by key before they are expanded.
     """
     symptoms = search_symptom_columns(wide, prefix)
-    names = [c[len(prefix):] for c in symptoms]
-    clash = set(names) & {"key", "date", "country_code"}
-    if clash:
-        raise ValueError(f"symptom names clash with key columns: {sorted(clash)}")
-    matched = enrich_by_key(wide, region_keys)
+    if not symptoms:
+        raise ValueError(f"no column starts with {prefix!r}")
+    matched = spread(enrich_by_key(wide, region_keys), ["key"])
     return matched.select(
         "key",
         parse_date("date", "yyyy-MM-dd").alias("date"),
         "country_code",
-        *[F.col(f"`{c}`").try_cast("double").alias(n) for c, n in zip(symptoms, names)],
+        F.array(*[F.col(f"`{c}`") for c in symptoms]).alias("cells"),
     )
 
 
-def searches_frame(typed_wide: DataFrame) -> DataFrame:
-    """One row per (wide row, symptom), NULL values kept."""
-    symptoms = [c for c in typed_wide.columns if c not in ("key", "date", "country_code")]
-    long = unpivot_wide(typed_wide, ["key", "date", "country_code"], symptoms, "symptom", "search_trend")
-    return long.select(*SEARCH_COLUMNS)
+def searches_frame(packed: DataFrame, names: list[str]) -> DataFrame:
+    """One row per (wide row, symptom), NULL values kept; cells are read as numbers after expansion.
+
+    ``posexplode`` walks the array with one small generated loop, and the
+    single cast runs on the expanded column, so the generated code does not
+    grow with the number of symptoms.
+    """
+    lookup = F.array(*[F.lit(n) for n in names])
+    long = packed.select("key", "date", "country_code", F.posexplode("cells").alias("pos", "cell"))
+    return long.select(
+        "key",
+        "date",
+        F.element_at(lookup, F.col("pos") + 1).alias("symptom"),
+        F.col("cell").try_cast("double").alias("search_trend"),
+        "country_code",
+    )
 
 
 def news_frame(news: DataFrame, crosswalk_clean: DataFrame, lenient: bool = True, load_day: bool = False) -> DataFrame:
@@ -180,16 +195,17 @@ def write_mobility(raw: RawTables, out_dir: str) -> StagedTable:
 def write_searches(raw: RawTables, out_dir: str) -> StagedTable:
     """Unpivot and write searches; checks long rows = matched wide rows x symptoms.
 
-    The wide rows are clustered by country before the expansion, so the
+    The wide rows are spread by region key before the expansion, so the
     400-fold larger long rows are written where they are produced, without
     a shuffle of their own.
     """
     path = f"{out_dir}/searches"
+    names = search_symptom_names(raw.search_trends)
     wide = search_wide_frame(raw.search_trends, region_keys_frame(raw.region_index))
-    n_symptoms = len(wide.columns) - 3
+    n_symptoms = len(names)
     wide_obs = Observation()
-    wide = wide.observe(wide_obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", "country_code")
-    n_long = write_table(searches_frame(wide), path, "country_code", rebalance=False)
+    wide = wide.observe(wide_obs, F.count(F.lit(1)).alias("rows"))
+    n_long = write_table(searches_frame(wide, names), path, "country_code", rebalance=False)
     unpivot_cardinality(int(wide_obs.get["rows"]), n_long, n_symptoms)
     return _count_check("searches", path, raw.search_trends, n_long, grew=True)
 

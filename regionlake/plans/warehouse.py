@@ -245,7 +245,7 @@ class Warehouse:
 
     @cached_property
     def searches(self) -> DataFrame:
-        return staging.searches_frame(self.searches_wide)
+        return staging.searches_frame(self.searches_wide, staging.search_symptom_names(self.raw.search_trends))
 
     @cached_property
     def news(self) -> DataFrame:
@@ -409,8 +409,7 @@ def fact_searches(spark: SparkSession, raw_dir: str, out_dir: str | None = None)
     """Write and return the search fact, partitioned by country."""
     wh = Warehouse(spark, raw_dir)
     path = f"{out_dir or new_work_dir(spark, 'warehouse')}/fact_searches"
-    wide = wh.searches_wide.hint("rebalance", "country_code")
-    frame = fact_searches_frame(staging.searches_frame(wide), wh.dim_symptom)
+    frame = wh.fact_searches
     write_table(frame, path, "country_code", count_rows=False, rebalance=False)
     return read_table(
         spark, path, columns=FACT_SEARCH_COLUMNS,

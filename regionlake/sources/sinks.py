@@ -101,3 +101,32 @@ def sql_temp_view(df: DataFrame, name: str, query: str) -> DataFrame:
     """Run ad hoc SQL over a DataFrame registered under ``name``."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(query)
+
+
+def table_versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions of a copy-on-write table stored as ``<root>/version=<n>``."""
+    if not exists(spark, root):
+        return []
+    found = set()
+    for path in spark.read.parquet(root).inputFiles():
+        for part in path.split("/"):
+            if part.startswith("version="):
+                found.add(int(part.split("=", 1)[1]))
+    return sorted(v for v in found if is_complete(spark, f"{root}/version={v}"))
+
+
+def current_version_path(spark: SparkSession, root: str) -> str | None:
+    versions = table_versions(spark, root)
+    return f"{root}/version={versions[-1]}" if versions else None
+
+
+def write_next_version(df: DataFrame, root: str, partition_by: str | list[str] | None = None) -> str:
+    """Write ``df`` as the next version of a copy-on-write table and return its path.
+
+    Readers always take the newest complete version, so a merge that stops
+    half way leaves the previous version current and can simply run again.
+    """
+    versions = table_versions(df.sparkSession, root)
+    path = f"{root}/version={(versions[-1] + 1) if versions else 1}"
+    write_table(df, path, partition_by, count_rows=False)
+    return path
