@@ -18,7 +18,8 @@ from regionlake.functions.dates import week_start
 from regionlake.functions.numbers import guarded_corr
 from regionlake.operators.joins import maybe_broadcast
 from regionlake.operators.reshape import unpivot_wide
-from regionlake.plans.warehouse import FACT_MEASURES, Warehouse
+from regionlake.plans.staging import STAGE_POLICY_SQL, STAGE_SEARCHES_SQL
+from regionlake.plans.warehouse import DIM_SYMPTOM_SQL, FACT_DAILY_SQL, FACT_MEASURES, FEED_POLICY_SQL, Warehouse
 from regionlake.schemas import POLICY_MEASURES, POLICY_ORDINALS
 
 # --------------------------------------------------------------------------- rollups
@@ -361,3 +362,117 @@ def policy_change_events(spark: SparkSession, raw_dir: str) -> DataFrame:
 def policy_subnational_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
     return subnational_policy_frame(wh.policy, wh.raw.region_index)
+
+
+# --------------------------------------------------------------------------- the same results in SQL
+# Over the raw tables, through the SQL statement of the daily fact.
+
+_FACT_WITH_LEVEL = (
+    "WITH fact AS (" + FACT_DAILY_SQL + "), "
+    "lvl AS (SELECT key, TRY_CAST(aggregation_level AS INTEGER) AS level FROM region_index), "
+    "f AS (SELECT fact.*, lvl.level FROM fact JOIN lvl ON fact.regionId = lvl.key)"
+)
+
+MONTHLY_COUNTRY_ROLLUP_SQL = _FACT_WITH_LEVEL + """
+SELECT country_code, year(date) AS year, month(date) AS month,
+       CAST(sum(new_confirmed) AS BIGINT), CAST(sum(new_tested) AS BIGINT),
+       CAST(sum(gd_events_general) AS BIGINT), CAST(sum(gd_events_covid) AS BIGINT),
+       avg(gd_avgtone_general), avg(gd_avgtone_covid)
+FROM f WHERE level = 0 GROUP BY country_code, year(date), month(date)
+"""
+
+COUNTRY_WEEKLY_SUMMARY_SQL = _FACT_WITH_LEVEL + """
+SELECT country_code, CAST(date_trunc('week', date) AS DATE) AS week_start,
+       CAST(sum(new_confirmed) AS BIGINT), CAST(sum(gd_events_general) AS BIGINT),
+       avg(mobility_workplaces), avg(StringencyIndex)
+FROM f WHERE level = 0 GROUP BY 1, 2
+"""
+
+CASES_ROLLING_7DAY_SQL = _FACT_WITH_LEVEL + """
+SELECT regionId, date,
+       avg(new_confirmed) OVER w AS new_confirmed_7d, CAST(count(new_confirmed) OVER w AS INTEGER) AS days_reported
+FROM f WINDOW w AS (PARTITION BY regionId ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+
+def _correlation_sql(x: str, y: str) -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    return _FACT_WITH_LEVEL + f"""
+SELECT country_code, count(*) FILTER (WHERE {both}) AS days,
+       CASE WHEN count(*) FILTER (WHERE {both}) >= 2
+             AND var_pop({x}) FILTER (WHERE {both}) > 0 AND var_pop({y}) FILTER (WHERE {both}) > 0
+            THEN corr({x}, {y}) FILTER (WHERE {both}) END AS correlation
+FROM f WHERE level = 0 GROUP BY regionId, country_code
+"""
+
+
+CASES_NEWS_CORRELATION_SQL = _correlation_sql("new_confirmed", "gd_events_covid")
+POLICY_MOBILITY_CORRELATION_SQL = _correlation_sql("StringencyIndex", "mobility_workplaces")
+
+POLICY_RESPONSE_LAG_SQL = _FACT_WITH_LEVEL + """
+SELECT country_code, a, b, CAST(date_diff('day', a, b) AS INTEGER) FROM (
+  SELECT regionId, country_code, min(date) FILTER (WHERE new_confirmed > 0) AS a,
+         min(date) FILTER (WHERE C1_School_closing >= 2) AS b
+  FROM f WHERE level = 0 GROUP BY regionId, country_code)
+"""
+
+HIERARCHY_CONSISTENCY_SQL = _FACT_WITH_LEVEL + """,
+c AS (SELECT country_code, date, new_confirmed AS v FROM f WHERE level = 0 AND new_confirmed IS NOT NULL),
+s AS (SELECT country_code, date, sum(new_confirmed) AS total, count(new_confirmed) AS n
+      FROM f WHERE level = 1 GROUP BY country_code, date)
+SELECT c.country_code, c.date, c.v, CAST(s.total AS BIGINT), CAST(coalesce(s.n, 0) AS BIGINT),
+       CAST(c.v - s.total AS BIGINT)
+FROM c LEFT JOIN s ON c.country_code = s.country_code AND c.date = s.date
+"""
+
+REGION_DAYS_WITHOUT_DATA_SQL = _FACT_WITH_LEVEL + (
+    "\nSELECT regionId, count(*) AS days, count(*) FILTER (WHERE coalesce("
+    + ", ".join(f"CAST({c} AS DOUBLE)" for c in FACT_MEASURES)
+    + ") IS NULL) AS empty_days FROM f GROUP BY regionId"
+)
+
+LATEST_TOTALS_SQL = """
+WITH s AS (SELECT c.key, c.date, c.total_confirmed FROM case_reports c JOIN region_index r ON c.key = r.key
+           WHERE c.date IS NOT NULL AND c.total_confirmed IS NOT NULL),
+d AS (SELECT key, max(date) AS as_of FROM s GROUP BY key)
+SELECT d.key, d.as_of, max(s.total_confirmed) FROM d JOIN s ON d.key = s.key AND d.as_of = s.date GROUP BY d.key, d.as_of
+"""
+
+POLICY_CHANGE_EVENTS_SQL = (
+    "WITH feed AS (" + FEED_POLICY_SQL + "), long AS (SELECT regionId, date, measure, value FROM "
+    "(SELECT DISTINCT regionId, date, " + ", ".join(POLICY_ORDINALS)
+    + " FROM feed WHERE regionId IS NOT NULL AND date IS NOT NULL) UNPIVOT (value FOR measure IN ("
+    + ", ".join(POLICY_ORDINALS) + """))),
+days AS (SELECT regionId, measure, date, min(value) AS lo, max(value) AS hi
+         FROM long WHERE value IS NOT NULL GROUP BY regionId, measure, date HAVING min(value) = max(value)),
+seq AS (SELECT regionId, measure, date, lo AS value,
+               lag(lo) OVER (PARTITION BY regionId, measure ORDER BY date) AS previous_value FROM days)
+SELECT regionId, measure, date, CAST(previous_value AS INTEGER), CAST(value AS INTEGER)
+FROM seq WHERE previous_value IS NOT NULL AND previous_value <> value
+"""
+)
+
+POLICY_SUBNATIONAL_FEED_SQL = (
+    "SELECT RegionCode AS regionId, date, " + ", ".join(POLICY_MEASURES)
+    + " FROM (" + STAGE_POLICY_SQL + ") p WHERE Jurisdiction = 'STATE_TOTAL' "
+    "AND RegionCode IN (SELECT key FROM region_index)"
+)
+
+SEARCH_GROUP_DAILY_SQL = (
+    "WITH s AS (" + STAGE_SEARCHES_SQL + "), d AS (" + DIM_SYMPTOM_SQL + """)
+SELECT s.key AS regionId, s.date, d.symptom_group, avg(s.search_trend) AS mean_trend,
+       count(DISTINCT s.symptom) FILTER (WHERE s.search_trend IS NOT NULL) AS symptoms_reported
+FROM s JOIN d ON s.symptom = d.symptom WHERE s.date IS NOT NULL GROUP BY 1, 2, 3
+"""
+)
+
+SEARCH_TOP_SYMPTOMS_SQL = (
+    "WITH s AS (" + STAGE_SEARCHES_SQL + """),
+m AS (SELECT r.key, r.country_code, s.symptom, avg(s.search_trend) AS mean_trend
+      FROM s JOIN region_index r ON s.key = r.key
+      WHERE TRY_CAST(r.aggregation_level AS INTEGER) = 0 AND s.date BETWEEN DATE '2020-11-01' AND DATE '2020-11-30'
+      GROUP BY r.key, r.country_code, s.symptom HAVING avg(s.search_trend) IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY mean_trend DESC, symptom) AS rank FROM m)
+SELECT country_code, CAST(rank AS INTEGER), symptom, mean_trend FROM ranked WHERE rank <= 10
+"""
+)

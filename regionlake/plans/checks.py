@@ -15,7 +15,7 @@ from regionlake.functions.dates import is_valid_date
 from regionlake.operators.joins import maybe_broadcast
 from regionlake.operators.profiling import union_all
 from regionlake.plans.profiling import orphan_counts
-from regionlake.plans.staging import crosswalk_frame
+from regionlake.plans.staging import STAGE_CROSSWALK_SQL, crosswalk_frame
 from regionlake.schemas import POLICY_RANGES
 from regionlake.session import new_work_dir
 from regionlake.sources.sinks import write_table
@@ -236,3 +236,74 @@ def staging_rejects(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     """Counts of rows staging drops or cannot parse; the rows go to a quarantine folder."""
     out = out_dir or new_work_dir(spark, "quarantine")
     return write_rejects(spark, RawTables(spark, raw_dir), out)
+
+
+# --------------------------------------------------------------------------- the same results in SQL
+
+CHECK_DUPLICATE_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS "table", '{",".join(keys)}' AS key_columns,
+        count(*) FILTER (WHERE rows > 1) AS duplicate_keys, CAST(coalesce(sum(rows) - count(*), 0) AS BIGINT),
+        count(*) FILTER (WHERE versions > 1) AS conflicting_keys
+        FROM (SELECT {", ".join(keys)}, sum(n) AS rows, count(*) AS versions
+              FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY {", ".join(keys)})"""
+    for t, keys in NATURAL_KEYS.items()
+)
+
+CHECK_VALUE_RANGES_SQL = " UNION ALL ".join(
+    [
+        f"""SELECT 'policy_responses' AS "table", '{c}' AS "column", {lo} AS min_allowed, {hi} AS max_allowed,
+            count(*) FILTER (WHERE {c} < {lo} OR {c} > {hi}) AS violations FROM policy_responses"""
+        for c, lo, hi in POLICY_RANGES
+    ]
+    + [
+        """SELECT 'region_index', 'aggregation_level', 0.0, 2.0,
+           count(*) FILTER (WHERE aggregation_level IS NOT NULL AND (TRY_CAST(aggregation_level AS INTEGER) IS NULL
+                            OR TRY_CAST(aggregation_level AS INTEGER) NOT BETWEEN 0 AND 2)) FROM region_index"""
+    ]
+)
+
+CHECK_FOREIGN_KEYS_SQL = (
+    "WITH clean AS (" + STAGE_CROSSWALK_SQL + ") "
+    + " UNION ALL ".join(
+        f"""SELECT '{t}' AS "table", '{c}' AS "column", count(*) AS orphan_rows, count(DISTINCT {c}) AS orphan_values
+            FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {ref} FROM {lookup} WHERE {ref} IS NOT NULL)"""
+        for t, c, lookup, ref in (
+            ("case_reports", "key", "region_index", "key"),
+            ("mobility_reports", "key", "region_index", "key"),
+            ("search_trends", "key", "region_index", "key"),
+            ("policy_responses", "RegionCode", "region_index", "key"),
+            ("policy_responses", "CountryCode", "region_index", "iso_3166_1_alpha_3"),
+            ("news_events", "ActionGeo_CountryCode", "clean", "ActionGeo_CountryCode"),
+        )
+    )
+)
+
+CASES_TOTALS_CONSISTENCY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM case_reports WHERE date IS NOT NULL),
+d AS (SELECT key, date, count(*) = 1 AS clean, max(total_confirmed) AS total, max(new_confirmed) AS new
+      FROM v GROUP BY key, date)
+SELECT cur.key,
+       count(*) FILTER (WHERE cur.clean AND prev.clean AND cur.total IS NOT NULL AND prev.total IS NOT NULL
+                        AND cur.new IS NOT NULL) AS checked_days,
+       count(*) FILTER (WHERE cur.clean AND prev.clean AND cur.total IS NOT NULL AND prev.total IS NOT NULL
+                        AND cur.new IS NOT NULL AND CAST(cur.total AS BIGINT) - prev.total <> cur.new) AS mismatches
+FROM d cur LEFT JOIN d prev ON cur.key = prev.key AND prev.date = cur.date - 1
+GROUP BY cur.key
+"""
+
+STAGING_REJECTS_SQL = (
+    "WITH clean AS (" + STAGE_CROSSWALK_SQL + """),
+ix AS (SELECT key FROM region_index), a3 AS (SELECT iso_3166_1_alpha_3 AS a3 FROM region_index)
+SELECT 'case_reports' AS "table", 'unknown_key' AS reason, count(*) FILTER (WHERE key NOT IN (SELECT key FROM ix) OR key IS NULL) AS rows FROM case_reports
+UNION ALL SELECT 'case_reports', 'null_date', count(*) FILTER (WHERE date IS NULL) FROM case_reports
+UNION ALL SELECT 'mobility_reports', 'unknown_key', count(*) FILTER (WHERE key NOT IN (SELECT key FROM ix) OR key IS NULL) FROM mobility_reports
+UNION ALL SELECT 'search_trends', 'unknown_key', count(*) FILTER (WHERE key NOT IN (SELECT key FROM ix) OR key IS NULL) FROM search_trends
+UNION ALL SELECT 'search_trends', 'bad_date', count(*) FILTER (WHERE NOT coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL, false)) FROM search_trends
+UNION ALL SELECT 'news_events', 'bad_date', count(*) FILTER (WHERE NOT coalesce(regexp_full_match(SQLDATE, '[0-9]{8}') AND try_strptime(SQLDATE, '%Y%m%d') IS NOT NULL, false)) FROM news_events
+UNION ALL SELECT 'news_events', 'unplaced', count(*) FILTER (WHERE ActionGeo_CountryCode IS NULL) FROM news_events
+UNION ALL SELECT 'news_events', 'unmapped_place', count(*) FILTER (WHERE ActionGeo_CountryCode IS NOT NULL AND ActionGeo_CountryCode NOT IN (SELECT ActionGeo_CountryCode FROM clean)) FROM news_events
+UNION ALL SELECT 'news_events', 'bad_goldstein', count(*) FILTER (WHERE GoldsteinScale IS NOT NULL AND TRY_CAST(GoldsteinScale AS DOUBLE) IS NULL) FROM news_events
+UNION ALL SELECT 'policy_responses', 'bad_date', count(*) FILTER (WHERE NOT coalesce(regexp_full_match(date, '[0-9]{8}') AND try_strptime(date, '%Y%m%d') IS NOT NULL, false)) FROM policy_responses
+UNION ALL SELECT 'policy_responses', 'unmapped_country', count(*) FILTER (WHERE CountryCode IS NULL OR CountryCode NOT IN (SELECT a3 FROM a3 WHERE a3 IS NOT NULL)) FROM policy_responses
+"""
+)

@@ -12,6 +12,7 @@ from regionlake.operators.joins import lookup_join
 from regionlake.operators.news_metrics import news_measures
 from regionlake.operators.profiling import top_k
 from regionlake.operators.sketches import approx_distinct, approx_median, heavy_hitters
+from regionlake.plans.staging import STAGE_CROSSWALK_SQL, STAGE_NEWS_SQL
 from regionlake.plans.warehouse import Warehouse
 from regionlake.schemas import NEWS_MEASURES
 from regionlake.sources.tables import RawTables
@@ -164,3 +165,61 @@ def actor_country_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
     """PageRank of actor countries in the network of who acts on whom."""
     nodes, edges = actor_links(RawTables(spark, raw_dir).news_events)
     return pagerank(nodes, edges).select(F.col("node").alias("country"), "rank")
+
+
+# --------------------------------------------------------------------------- the same results in SQL
+
+NEWS_TONE_BY_ROOT_SQL = (
+    "SELECT country_code, EventRootCode, count(DISTINCT GLOBALEVENTID) AS events, avg(AvgTone), "
+    "avg(GoldsteinScale) FROM (" + STAGE_NEWS_SQL + ") GROUP BY country_code, EventRootCode"
+)
+
+NEWS_TOPIC_SHARE_BY_COUNTRY_SQL = (
+    "SELECT country_code, count(DISTINCT GLOBALEVENTID) AS events, "
+    "count(DISTINCT GLOBALEVENTID) FILTER (WHERE covid) AS topic_events, "
+    "CAST(count(DISTINCT GLOBALEVENTID) FILTER (WHERE covid) AS DOUBLE) / NULLIF(count(DISTINCT GLOBALEVENTID), 0) "
+    "FROM (" + STAGE_NEWS_SQL + ") GROUP BY country_code"
+)
+
+NEWS_LATE_EVENTS_SQL = """
+WITH d AS (
+  SELECT CASE WHEN regexp_full_match(SQLDATE, '[0-9]{8}') THEN CAST(try_strptime(SQLDATE, '%Y%m%d') AS DATE) END AS ev,
+         CASE WHEN regexp_full_match(DATEADDED, '[0-9]{8}') THEN CAST(try_strptime(DATEADDED, '%Y%m%d') AS DATE) END AS fd
+  FROM news_events),
+b AS (SELECT CASE WHEN ev IS NULL OR fd IS NULL THEN 'invalid'
+                  WHEN fd - ev < 0 THEN 'negative' WHEN fd - ev = 0 THEN '0' WHEN fd - ev = 1 THEN '1'
+                  WHEN fd - ev <= 7 THEN '2-7' WHEN fd - ev <= 30 THEN '8-30' ELSE '31+' END AS lag_bucket FROM d),
+names AS (SELECT unnest(['0', '1', '2-7', '8-30', '31+', 'negative', 'invalid']) AS lag_bucket)
+SELECT names.lag_bucket, count(b.lag_bucket) AS events FROM names LEFT JOIN b ON names.lag_bucket = b.lag_bucket
+GROUP BY names.lag_bucket
+"""
+
+NEWS_EVENT_LABELS_SQL = """
+WITH c AS (SELECT EventCode, count(*) AS events FROM news_events WHERE EventCode IS NOT NULL GROUP BY EventCode),
+l AS (SELECT CAMEOEVENTCODE AS code, string_agg(DISTINCT EVENTDESCRIPTION, ' | ' ORDER BY EVENTDESCRIPTION) AS label
+      FROM event_codes GROUP BY CAMEOEVENTCODE)
+SELECT c.EventCode, c.events, l.label FROM c LEFT JOIN l ON c.EventCode = l.code
+"""
+
+NEWS_UNMATCHED_PLACES_SQL = (
+    "WITH clean AS (" + STAGE_CROSSWALK_SQL + ") SELECT ActionGeo_CountryCode AS fips_code, count(*) AS events "
+    "FROM news_events n WHERE ActionGeo_CountryCode IS NOT NULL AND ActionGeo_CountryCode NOT IN "
+    "(SELECT ActionGeo_CountryCode FROM clean) GROUP BY ActionGeo_CountryCode"
+)
+
+ACTOR_COUNTRY_COMPONENTS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT DISTINCT node FROM (SELECT Actor1CountryCode AS node FROM news_events
+                             UNION ALL SELECT Actor2CountryCode FROM news_events) WHERE node IS NOT NULL),
+links AS (
+  SELECT DISTINCT a, b FROM (
+    SELECT Actor1CountryCode AS a, Actor2CountryCode AS b FROM news_events
+    UNION ALL SELECT Actor2CountryCode, Actor1CountryCode FROM news_events)
+  WHERE a IS NOT NULL AND b IS NOT NULL AND a <> b),
+reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT reach.node, links.b FROM reach JOIN links ON reach.other = links.a),
+comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT node AS country, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""

@@ -379,3 +379,74 @@ def stage_news_days(
     path = f"{_out(spark, out_dir)}/news_days"
     write_table(frame, path, "country_code")
     return read_table(spark, path, columns=NEWS_LOAD_COLUMNS, schema=STAGED_SCHEMAS["news"] + ", load_day date")
+
+
+# --------------------------------------------------------------------------- the same results in SQL
+
+STAGE_REGION_INDEX_SQL = "SELECT key, country_code FROM region_index"
+
+STAGE_CROSSWALK_SQL = r"""
+SELECT fips AS ActionGeo_CountryCode, iso AS country_code FROM (
+  SELECT regexp_replace(fips_10_4, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS fips,
+         regexp_replace(iso_3166_1, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS iso
+  FROM fips_crosswalk)
+WHERE regexp_full_match(fips, '\p{L}+')
+"""
+
+STAGE_CASES_SQL = """
+SELECT c.date, c.key, c.new_confirmed, c.new_deceased, c.new_recovered, c.new_tested,
+       c.total_confirmed, c.total_deceased, c.total_recovered, c.total_tested,
+       month(c.date) AS month, year(c.date) AS year, r.country_code
+FROM case_reports c JOIN region_index r ON c.key = r.key
+"""
+
+STAGE_MOBILITY_SQL = """
+SELECT m.date, m.key, m.mobility_retail_and_recreation, m.mobility_grocery_and_pharmacy, m.mobility_parks,
+       m.mobility_transit_stations, m.mobility_workplaces, m.mobility_residential,
+       month(m.date) AS month, year(m.date) AS year, r.country_code
+FROM mobility_reports m JOIN region_index r ON m.key = r.key
+"""
+
+STAGE_NEWS_SQL = (
+    "WITH clean AS (" + STAGE_CROSSWALK_SQL + """),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(SQLDATE, '[0-9]{8}')
+                 THEN CAST(try_strptime(SQLDATE, '%Y%m%d') AS DATE) END AS event_day
+  FROM news_events)
+SELECT n.GLOBALEVENTID, n.event_day AS date, month(n.event_day) AS month, n.Year AS year,
+       n.Actor1Code, n.Actor1Name, n.Actor1CountryCode, n.Actor2Code, n.Actor2Name, n.Actor2CountryCode,
+       n.IsRootEvent, n.EventCode, n.EventBaseCode, n.EventRootCode, n.QuadClass,
+       TRY_CAST(n.GoldsteinScale AS DOUBLE) AS GoldsteinScale, n.NumMentions, n.NumSources, n.NumArticles,
+       n.AvgTone, n.ActionGeo_Type, n.ActionGeo_CountryCode, n.ActionGeo_ADM1Code, n.SOURCEURL,
+       coalesce(lower(n.SOURCEURL) LIKE '%covid%' OR lower(n.SOURCEURL) LIKE '%corona%'
+                OR lower(n.SOURCEURL) LIKE '%virus%', false) AS covid,
+       c.country_code
+FROM parsed n LEFT JOIN clean c ON n.ActionGeo_CountryCode = c.ActionGeo_CountryCode
+"""
+)
+
+STAGE_POLICY_SQL = (
+    """
+WITH pairs AS (SELECT DISTINCT iso_3166_1_alpha_3 AS a3, iso_3166_1_alpha_2 AS a2 FROM region_index),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{8}') THEN CAST(try_strptime(date, '%Y%m%d') AS DATE) END AS day
+  FROM policy_responses)
+SELECT pairs.a2 AS country_code, p.day AS date, month(p.day) AS month, year(p.day) AS year,
+       p.RegionName, p.RegionCode, p.Jurisdiction, """
+    + ", ".join(f"TRY_CAST(trunc(p.{c}) AS INTEGER) AS {c}" for c in POLICY_ORDINALS)
+    + ", "
+    + ", ".join(f"p.{c}" for c in POLICY_MONEY + POLICY_INDICES)
+    + """
+FROM parsed p LEFT JOIN pairs ON p.CountryCode = pairs.a3
+"""
+)
+
+STAGE_SEARCHES_SQL = r"""
+WITH long AS (
+  SELECT * FROM search_trends UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS('^search_trends_'))))
+SELECT l.key,
+       CASE WHEN regexp_full_match(l.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(l.date, '%Y-%m-%d') AS DATE) END AS date,
+       substr(l.col, 15) AS symptom, TRY_CAST(l.cell AS DOUBLE) AS search_trend, r.country_code
+FROM long l JOIN region_index r ON l.key = r.key
+"""

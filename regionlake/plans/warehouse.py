@@ -457,3 +457,103 @@ def run_warehouse(
 def validate_warehouse(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the warehouse, then report the eight NOT NULL checks over its tables."""
     return run_warehouse(spark, raw_dir, out_dir)
+
+
+# --------------------------------------------------------------------------- the same results in SQL
+# Over the raw tables; the calendar runs from CALENDAR_START to CALENDAR_END.
+
+DIM_REGION_SQL = """
+SELECT key AS id, country_code, country_name, subregion1_code, subregion1_name, subregion2_code,
+       subregion2_name, TRY_CAST(aggregation_level AS INTEGER) AS aggregation_level
+FROM region_index
+"""
+
+DIM_SYMPTOM_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY symptom) AS INTEGER) AS id, symptom,
+       CASE WHEN symptom IN ('fever', 'chills', 'cough', 'shortness_of_breath', 'shallow_breathing',
+                             'fatigue', 'headache', 'sore_throat', 'throat_irritation', 'nasal_congestion',
+                             'nausea', 'vomiting', 'diarrhea') THEN 'covid'
+            WHEN symptom IN ('sleep_deprivation', 'sleep_disorder', 'anxiety', 'generalized_anxiety_disorder',
+                             'panic_attack', 'depression', 'major_depressive_disorder') THEN 'lockdown'
+            ELSE 'other' END AS symptom_group
+FROM (SELECT DISTINCT substr(column_name, 15) AS symptom FROM (DESCRIBE search_trends)
+      WHERE starts_with(column_name, 'search_trends_'))
+"""
+
+FEED_CASES_SQL = (
+    "SELECT key AS regionId, date, new_confirmed, new_deceased, new_recovered, new_tested FROM ("
+    + staging.STAGE_CASES_SQL
+    + ")"
+)
+
+FEED_MOBILITY_SQL = (
+    "SELECT key AS regionId, date, " + ", ".join(MOBILITY_MEASURES) + " FROM (" + staging.STAGE_MOBILITY_SQL + ")"
+)
+
+FEED_POLICY_SQL = (
+    "SELECT country_code AS regionId, date, " + ", ".join(POLICY_MEASURES)
+    + " FROM (" + staging.STAGE_POLICY_SQL + ") WHERE Jurisdiction = 'NAT_TOTAL'"
+)
+
+_NEWS_GROUP = """
+SELECT country_code, date, count(DISTINCT GLOBALEVENTID) AS ev, sum(NumMentions) AS mentions,
+       sum(NumSources) AS sources, sum(NumArticles) AS articles, avg(AvgTone) AS tone, avg(GoldsteinScale) AS gold
+FROM staged_news {where} GROUP BY country_code, date
+"""
+
+FEED_NEWS_SQL = (
+    "WITH staged_news AS (" + staging.STAGE_NEWS_SQL + "), g AS (" + _NEWS_GROUP.format(where="")
+    + "), t AS (" + _NEWS_GROUP.format(where="WHERE covid") + """)
+SELECT g.country_code AS regionId, g.date,
+       CAST(g.ev AS BIGINT) AS gd_events_general, CAST(g.mentions AS BIGINT) AS gd_nummentions_general,
+       CAST(g.sources AS BIGINT) AS gd_numsources_general, CAST(g.articles AS BIGINT) AS gd_numarticles_general,
+       g.tone AS gd_avgtone_general, g.gold AS gd_gtscale_general,
+       CAST(t.ev AS BIGINT) AS gd_events_covid, CAST(t.mentions AS BIGINT) AS gd_nummentions_covid,
+       CAST(t.sources AS BIGINT) AS gd_numsources_covid, CAST(t.articles AS BIGINT) AS gd_numarticles_covid,
+       t.tone AS gd_avgtone_covid, t.gold AS gd_gtscale_covid,
+       CAST(t.ev AS DOUBLE) / NULLIF(g.ev, 0) AS gd_events_covid_perc,
+       CAST(t.mentions AS DOUBLE) / NULLIF(g.mentions, 0) AS gd_nummentions_covid_perc,
+       CAST(t.sources AS DOUBLE) / NULLIF(g.sources, 0) AS gd_numsources_covid_perc,
+       CAST(t.articles AS DOUBLE) / NULLIF(g.articles, 0) AS gd_numarticles_covid_perc
+FROM g LEFT JOIN t ON g.country_code IS NOT DISTINCT FROM t.country_code AND g.date IS NOT DISTINCT FROM t.date
+"""
+)
+
+
+def _one_version_sql(feed_sql: str, measures: list[str]) -> str:
+    order = ", ".join(f"{m} DESC NULLS LAST" for m in measures)
+    return (
+        f"SELECT regionId, date, {', '.join(measures)} FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY regionId, date ORDER BY {order}) AS rn FROM ({feed_sql}) "
+        f"WHERE regionId IS NOT NULL AND date BETWEEN DATE '{CALENDAR_START}' AND DATE '{CALENDAR_END}') "
+        "WHERE rn = 1"
+    )
+
+
+FACT_DAILY_SQL = (
+    f"""
+WITH regions AS (SELECT key AS regionId, country_code FROM region_index),
+days AS (SELECT CAST(d AS DATE) AS date
+         FROM generate_series(DATE '{CALENDAR_START}', DATE '{CALENDAR_END}', INTERVAL 1 DAY) AS s(d)),
+spine AS (SELECT regionId, country_code, date FROM regions CROSS JOIN days),
+cases AS ("""
+    + _one_version_sql(FEED_CASES_SQL, CASE_NEW)
+    + "), mobility AS ("
+    + _one_version_sql(FEED_MOBILITY_SQL, MOBILITY_MEASURES)
+    + "), policy AS ("
+    + _one_version_sql(FEED_POLICY_SQL, POLICY_MEASURES)
+    + "), news AS ("
+    + FEED_NEWS_SQL
+    + ")\nSELECT strftime(s.date, '%Y-%m-%d') || '-' || s.regionId AS id, s.regionId, s.date, s.country_code, "
+    + ", ".join(f"c.{m}" for m in CASE_NEW) + ", "
+    + ", ".join(f"m.{x}" for x in MOBILITY_MEASURES) + ", "
+    + ", ".join(f"p.{x}" for x in POLICY_MEASURES) + ", "
+    + ", ".join(f"n.{x}" for x in NEWS_MEASURES)
+    + """
+FROM spine s
+LEFT JOIN cases c ON s.regionId = c.regionId AND s.date = c.date
+LEFT JOIN mobility m ON s.regionId = m.regionId AND s.date = m.date
+LEFT JOIN policy p ON s.regionId = p.regionId AND s.date = p.date
+LEFT JOIN news n ON s.regionId = n.regionId AND s.date = n.date
+"""
+)
