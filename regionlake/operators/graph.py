@@ -46,18 +46,21 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    doublings: int = 9,
+    tolerance: float = 1e-14,
+    steps_per_check: int = 20,
+    max_iterations: int = 2000,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
     ``edges`` holds weighted directed links (``src``, ``dst``, ``weight``).
     Because teleport and dangling redistribution are both uniform, the ranks
-    are proportional to ``x = (I - d P^T)^-1 u`` with ``u`` uniform; the
-    series ``sum_k (d P^T)^k u`` is summed by doubling
-    (``S <- S + M S``, ``M <- M M``), so ``doublings`` steps cover
-    ``2**doublings`` terms and the remainder is below ``d ** 2**doublings``.
-    The result is normalised to sum 1.  Matrix products are joins and
-    group-bys over (row, column) entries, for node sets such as countries.
+    are proportional to the solution of ``x = u + d P^T x`` with ``u``
+    uniform, which power iteration reaches without any global sum inside an
+    iteration: each step joins every link with its source's value (one row
+    per link) and adds the contributions per target.  Every
+    ``steps_per_check`` steps the lineage is cut with ``checkpoint()`` and
+    the largest change is checked; iteration stops once it falls below
+    ``tolerance`` times the largest value.  The result is normalised to sum 1.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     ids = nodes.select("node").distinct().checkpoint()
@@ -66,21 +69,28 @@ def pagerank(
         return ids.select("node", F.lit(None).cast("double").alias("rank"))
     linked = edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out_weight = linked.groupBy("src").agg(F.sum("w").alias("total"))
-    matrix = linked.join(out_weight, "src").select(
-        F.col("dst").alias("i"), F.col("src").alias("j"), (F.lit(damping) * F.col("w") / F.col("total")).alias("v")
-    ).where(F.col("total") > 0).checkpoint()
-    series = ids.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
-    for _ in range(doublings):
-        step = matrix.join(series.withColumnRenamed("node", "j"), "j").groupBy("i").agg(
-            F.sum(F.col("v") * F.col("x")).alias("dx")
-        )
-        series = series.join(step.withColumnRenamed("i", "node"), "node", "left").select(
-            "node", (F.col("x") + F.coalesce(F.col("dx"), F.lit(0.0))).alias("x")
-        ).checkpoint()
-        left = matrix.select("i", F.col("j").alias("m"), F.col("v").alias("a"))
-        right = matrix.select(F.col("i").alias("m"), F.col("j").alias("k"), F.col("v").alias("b"))
-        matrix = left.join(right, "m").groupBy("i", F.col("k").alias("j")).agg(
-            F.sum(F.col("a") * F.col("b")).alias("v")
-        ).checkpoint()
-    total = series.agg(F.sum("x")).first()[0]
-    return series.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    links = linked.join(out_weight, "src").where(F.col("total") > 0).select(
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("total")).alias("p")
+    ).checkpoint()
+    base = 1.0 / n
+    values = ids.select("node", F.lit(base).alias("x")).checkpoint()
+    every_node = ids.select("node", F.lit(base).alias("inflow"))
+    done = 0
+    while True:
+        previous = values
+        for _ in range(steps_per_check):
+            flow = links.join(values.withColumnRenamed("node", "src"), "src").select(
+                F.col("dst").alias("node"), (F.col("p") * F.col("x")).alias("inflow")
+            )
+            values = flow.unionByName(every_node).groupBy("node").agg(F.sum("inflow").alias("x"))
+        values = values.checkpoint()
+        done += steps_per_check
+        change = values.join(previous.withColumnRenamed("x", "old"), "node").agg(
+            F.max(F.abs(F.col("x") - F.col("old"))).alias("change"), F.max("x").alias("top")
+        ).first()
+        if change["change"] <= tolerance * change["top"]:
+            break
+        if done >= max_iterations:
+            raise RuntimeError(f"PageRank did not converge within {max_iterations} iterations")
+    total = values.agg(F.sum("x")).first()[0]
+    return values.select("node", (F.col("x") / F.lit(total)).alias("rank"))
