@@ -31,6 +31,8 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
         known = _checked.get(df, {})
     except TypeError:
         known = {}
+    if "rows" in known:
+        return known["rows"] <= max_rows
     if key not in known:
         known[key] = df.limit(max_rows + 1).count() <= max_rows
         try:
@@ -40,6 +42,15 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return known[key]
 
 
+def remember_rows(df: DataFrame, rows: int) -> None:
+    """Record an exact row count already computed for ``df``, so size checks need no new job."""
+    try:
+        known = _checked.setdefault(df, {})
+    except TypeError:
+        return
+    known["rows"] = rows
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when its size is proven under the bound."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df

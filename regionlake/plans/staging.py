@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from regionlake.functions.dates import parse_date, with_year_month
 from regionlake.functions.text import is_letters, topic_flag, trim_code
-from regionlake.operators.joins import enrich_by_key, lookup_join, translate_codes
+from regionlake.operators.joins import enrich_by_key, lookup_join, remember_rows, translate_codes
 from regionlake.operators.quality import check_row, enforce, report, unpivot_cardinality
 from regionlake.operators.reshape import narrow_columns, spread
 from regionlake.schemas import (
@@ -67,10 +67,15 @@ def crosswalk_frame(crosswalk: DataFrame, check_unique: bool = True) -> DataFram
         trim_code("iso_3166_1").alias("country_code"),
     ).where(is_letters("ActionGeo_CountryCode"))
     if check_unique:
-        repeated = clean.groupBy("ActionGeo_CountryCode").count().where("count > 1").limit(5).collect()
-        if repeated:
+        stats = clean.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("ActionGeo_CountryCode").alias("codes"),
+        ).first()
+        if stats["rows"] != stats["codes"]:
+            repeated = clean.groupBy("ActionGeo_CountryCode").count().where("count > 1").limit(5).collect()
             codes = ", ".join(r["ActionGeo_CountryCode"] for r in repeated)
             raise ValueError(f"crosswalk maps these FIPS codes more than once: {codes}")
+        remember_rows(clean, stats["rows"])
     return clean
 
 
@@ -356,10 +361,13 @@ def run_staging(spark: SparkSession, raw_dir: str, out_dir: str | None = None, e
 
 
 def validate_staging(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage all inputs, then compare each raw table with its staged table."""
-    out = _out(spark, out_dir)
-    run_staging_pipeline(spark, raw_dir, out, enforce_checks=False)
-    return validate_staged(spark, RawTables(spark, raw_dir), out)
+    """Stage all inputs and report the five raw-versus-staged row-count checks.
+
+    Staged rows are counted while each table is written, so the report needs
+    no second pass over the staged tables; :func:`validate_staged` checks an
+    existing staging folder instead.
+    """
+    return run_staging_pipeline(spark, raw_dir, _out(spark, out_dir), enforce_checks=False)
 
 
 def stage_news_days(
