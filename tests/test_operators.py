@@ -70,6 +70,7 @@ def test_crosswalk_rejects_repeated_codes(spark):
 
 
 def test_news_measures_count_events_once_and_sum_repeats(spark):
+    # Made-up events and URLs: one topic event delivered twice, one other event, one country without topic news.
     xw = crosswalk_frame(crosswalk(spark, [("Land", "LL", "LA"), ("Other", "OO", "OT")]))
     news = news_rows(spark, [
         (1, "LL", "20201116", 2, -4.0, "https://x.example/covid"),
@@ -95,6 +96,7 @@ def test_news_measures_plan_has_no_row_expansion(spark):
 
 
 def test_dense_fact_attaches_news_to_country_rows_only(spark):
+    # Made-up regions and one made-up news event.
     regions = spark.createDataFrame([("US", "US"), ("US_CA", "US")], "id string, country_code string")
     empty_cases = spark.createDataFrame([], "regionId string, date date, new_confirmed int, new_deceased int, "
                                             "new_recovered int, new_tested int")
@@ -141,6 +143,7 @@ def test_one_row_per_key_is_deterministic(spark):
 
 
 def test_unknown_keys_are_dropped_and_fail_the_count_check(spark):
+    # Made-up case rows whose keys differ from the index only by case or a trailing blank.
     index = spark.createDataFrame([("US", "US")], "key string, country_code string")
     cases = spark.createDataFrame(
         [(dt.date(2020, 1, 1), k, 1, 0, 0, 0, 1, 0, 0, 0) for k in ("US", "us", "US ")],
