@@ -325,8 +325,10 @@ def stage_crosswalk(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _stage_one(spark: SparkSession, raw_dir: str, name: str, out_dir: str | None) -> DataFrame:
+    """Write one staged table, write its row-count check beside it and return the table."""
     out = _out(spark, out_dir)
-    _WRITERS[name](RawTables(spark, raw_dir), out)
+    staged = _WRITERS[name](RawTables(spark, raw_dir), out)
+    write_table(report(spark, [staged.check]).coalesce(1), f"{out}/_reports/{name}", count_rows=False)
     return read_staged(spark, out, name)
 
 
