@@ -47,7 +47,7 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-14,
-    steps_per_check: int = 20,
+    steps_per_check: int = 10,
     max_iterations: int = 2000,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
