@@ -265,3 +265,25 @@ def test_pagerank_matches_dense_solution(spark):
     for row in got:
         assert row["rank"] == pytest.approx(r[idx[row.node]], abs=1e-12)
     assert sum(row["rank"] for row in got) == pytest.approx(1.0)
+
+
+def test_sql_views_and_reshaping_helpers(spark, scratch):
+    from regionlake.operators.reshape import (
+        cast_strings,
+        filter_equals,
+        filter_flag,
+        filter_null,
+        project_columns,
+        rename_columns,
+    )
+    from regionlake.sources.sinks import sql_file_view, sql_temp_view
+
+    df = spark.createDataFrame([("a", "1.5", True, None), ("b", "x", False, 1)], "`3166-1 alpha 2` string, v string, f boolean, n int")
+    assert project_columns(df, ["3166-1 alpha 2"]).columns == ["3166-1 alpha 2"]
+    renamed = rename_columns(df, {"3166-1 alpha 2": "code"})
+    assert [r.v for r in cast_strings(renamed, {"v": "double"}).collect()] == [1.5, None]
+    assert filter_equals(renamed, "code", "b").count() == 1
+    assert filter_flag(renamed, "f").count() == 1 and filter_null(renamed, "n").count() == 1
+    write_table(renamed, f"{scratch}/t", count_rows=False)
+    assert sql_file_view(spark, "t_view", f"{scratch}/t").count() == 2
+    assert sql_temp_view(renamed, "t_tmp", "SELECT count(*) AS c FROM t_tmp WHERE f").first().c == 1
