@@ -1,0 +1 @@
+"""Regional health, mobility, search, news and policy warehouse on Spark."""
