@@ -13,31 +13,38 @@ from pyspark.sql import functions as F
 from regionlake.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def _with_least(links: DataFrame) -> DataFrame:
+    """Each link with ``least``: the smallest node among ``src`` and all that it links to."""
+    least = links.groupBy("src").agg(F.min("dst").alias("least"))
+    return links.join(least, "src").withColumn("least", F.least("src", "least"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
     ``nodes`` has a ``node`` column, ``edges`` has ``src`` and ``dst``.
-    Minimum labels spread one hop per iteration until nothing changes, so
-    the number of iterations is the component diameter plus one.  Returns
-    ``node``, ``component`` and the component's ``size``.
+    Every step hangs a node's larger neighbours, then its smaller ones, on the
+    smallest node around it, so the links shrink to one star per component in
+    a number of steps that grows with the logarithm of the component's size.
+    Returns ``node``, ``component`` and the component's ``size``.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_iterations):
-        offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
+    larger, smaller = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    links = edges.where(F.col("src") != F.col("dst")).select(larger, smaller).distinct().checkpoint()
+    state = None
+    while True:
+        reached = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if reached == state:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_iterations} iterations")
+        state = reached
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        hung = _with_least(both).where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        near = _with_least(hung.distinct())
+        ends = F.explode(F.array(F.struct("src", "least"), F.struct(F.col("dst").alias("src"), "least"))).alias("link")
+        links = near.select(ends).select("link.src", F.col("link.least").alias("dst"))
+        links = links.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    labels = nodes.select("node").distinct().join(links.withColumnRenamed("src", "node"), "node", "left")
+    labels = labels.select("node", F.coalesce("dst", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
 
