@@ -1,6 +1,7 @@
 """Quality classifier: naive Bayes support vectors over character n-grams.
 
-A text's features are indicators: which n-gram slots occur in it.  ``fit``
+A text's features are indicators: which n-gram slots occur in it, and whether a
+word follows itself three times over (slot 0).  ``fit``
 scales each by the log-ratio of its counts in good and bad texts, then fits a
 linear hinge-loss model to them by dual coordinate descent, on a bounded sample
 of labelled texts.  A fifth of the sample is held back to turn margins into
@@ -22,12 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlake.llm.sampling import bounded_sample
-from regionlake.llm.textarrays import byte_blocks, code_points, ngram_slots, row_sums
+from regionlake.llm.textarrays import byte_blocks, code_points, ngram_slots, row_sums, span_hashes, word_spans
 
 SIZES = (1, 2, 3)
 BITS = 13
 SAMPLE_ROWS = 8_000
 ROWS_AT_ONCE = 256
+# value of the constant feature: the larger, the less the bias is held down
+CONSTANT = 8.0
 
 
 @dataclass(frozen=True)
@@ -40,9 +43,22 @@ class QualityModel:
     shift: float
 
 
+def stuttering(block: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each row has the same word four times in a row."""
+    starts, ends, first = word_spans(block, offsets)
+    words = span_hashes(block, starts, ends)
+    same = words[1:] == words[:-1]
+    at = np.flatnonzero(same[2:] & same[1:-1] & same[:-2]) if len(same) > 2 else np.zeros(0, np.int64)
+    row = np.searchsorted(first, at, side="right") - 1
+    out = np.zeros(len(offsets) - 1, dtype=bool)
+    out[row[at + 3 < first[row + 1]]] = True
+    return out
+
+
 def indicators(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of rows: the first row, the distinct slots of each row, and where each row's begin."""
     for first, block, offsets in byte_blocks(texts):
+        stutters = stuttering(block, offsets)
         points, offsets = code_points(block, offsets)
         for low in range(0, len(offsets) - 1, ROWS_AT_ONCE):
             part = offsets[low : low + ROWS_AT_ONCE + 1]
@@ -50,7 +66,8 @@ def indicators(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             seen = np.zeros((len(part) - 1) << BITS, dtype=bool)
             for size in SIZES:
                 slots, begins = ngram_slots(here, part - part[0], size, BITS)
-                seen[np.repeat(np.arange(len(part) - 1) << BITS, np.diff(begins)) + slots] = True
+                seen[np.repeat(np.arange(len(part) - 1) << BITS, np.diff(begins)) + np.maximum(slots, 1)] = True
+            seen[:: 1 << BITS] = stutters[low : low + len(part) - 1]
             found = np.flatnonzero(seen)
             begins = np.searchsorted(found, np.arange(len(part)) << BITS)
             yield first + low, found & ((1 << BITS) - 1), begins
@@ -60,7 +77,7 @@ def descend(rows: list[np.ndarray], signs: np.ndarray, ratio: np.ndarray, cost:
     """Weights of the scaled indicators and the bias that minimise |w|^2 / 2 + cost * hinge losses."""
     weights, bias = np.zeros(len(ratio)), 0.0
     duals, values = np.zeros(len(rows)), [ratio[x] for x in rows]
-    curvature = [float(v @ v) + 1 for v in values]
+    curvature = [float(v @ v) + CONSTANT**2 for v in values]
     order = np.random.default_rng(seed)
     for _ in range(passes):
         for i in order.permutation(len(rows)):
@@ -69,7 +86,7 @@ def descend(rows: list[np.ndarray], signs: np.ndarray, ratio: np.ndarray, cost:
             if dual != duals[i]:
                 step = (dual - duals[i]) * signs[i]
                 weights[rows[i]] += step * values[i]
-                bias += step
+                bias += step * CONSTANT**2
                 duals[i] = dual
     return weights, bias
 
@@ -85,7 +102,7 @@ def calibrate(margins: np.ndarray, good: np.ndarray, steps: int = 50) -> tuple[f
     return max(float(at[0]), 1e-3), float(at[1])
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", cost: float = 0.02, passes: int = 12) -> QualityModel:
+def fit(labelled: DataFrame, text: str = "text", label: str = "quality", cost: float = 0.1, passes: int = 12) -> QualityModel:
     """Learn from labelled texts (1 good, 0 bad); pass a bounded table, as ``labelled_sample`` gives."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
