@@ -2,10 +2,10 @@
 
 Each piece of a text (a word with its leading space, a number, a run of marks
 or of white space) is merged on its own.  The ranks of its adjacent pairs are
-the leaves of a segment tree whose inner nodes hold minima: the root names the
-lowest rank, a walk that prefers the left child finds its leftmost pair, and a
-merge changes three leaves, each in logarithmic time.  So a piece of n bytes
-takes O(n log n), however long it is.
+the leaves of a segment tree, 32 to a node, whose inner nodes hold minima: the
+root names the lowest rank, a walk to the first child that has it finds the
+leftmost pair, and a merge changes three leaves, each in logarithmic time.  So a
+piece of n bytes takes O(n log n), however long it is; a word is one node.
 
 Defined results: a null or empty text has no tokens, and no tokens decode to
 the empty text.  Special tokens' strings in a text become those tokens.  Bytes
@@ -15,8 +15,8 @@ that are not UTF-8 decode to the replacement character.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_MERGE = 1 << 60
-KEPT_PIECES = 300_000
+ID_BITS = 32
+FAN = 32
+KEPT_PIECES = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -37,13 +39,13 @@ def byte_letters() -> dict[str, int]:
 
 
 class MergedPieces(dict):
-    """Token ids of the pieces seen so far; a new piece is merged when it is first looked up."""
+    """Token ids, as 32-bit numbers, of the pieces seen so far; a new piece is merged when it is first looked up."""
 
     def __init__(self, bpe: Bpe):
         super().__init__()
         self.bpe = bpe
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         ids = self.bpe.merge(piece.encode())
         if len(piece) <= 64:
             self[piece] = ids
@@ -60,11 +62,11 @@ class Bpe:
         self.byte_ids = [0] * 256
         for letter, byte in letters.items():
             self.byte_ids[byte] = vocabulary[letter]
-        self.ranks: dict[tuple[int, int], int] = {}
+        self.ranks: dict[int, int] = {}
         self.merged: list[int] = []
         for pair in parts["model"]["merges"]:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.ranks.setdefault((vocabulary[left], vocabulary[right]), len(self.merged))
+            self.ranks.setdefault(vocabulary[left] << ID_BITS | vocabulary[right], len(self.merged))
             self.merged.append(vocabulary[left + right])
         self.token_bytes = [b""] * (1 + max([*vocabulary.values(), *self.special.values()]))
         for token, number in vocabulary.items():
@@ -77,65 +79,58 @@ class Bpe:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.known = MergedPieces(self)
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> bytes:
         """Token ids of one piece: merge the leftmost pair of lowest rank until none is left."""
         ids = [self.byte_ids[byte] for byte in piece]
         n = len(ids)
-        if n < 2:
-            return tuple(ids)
         rank, merged = self.ranks.get, self.merged
-        leaves = 1 << (n - 1).bit_length()
-        tree = [NO_MERGE] * (2 * leaves)
-        for at in range(n - 1):
-            tree[leaves + at] = rank((ids[at], ids[at + 1]), NO_MERGE)
-        for node in range(leaves - 1, 0, -1):
-            left, right = tree[2 * node], tree[2 * node + 1]
-            tree[node] = left if left <= right else right
+        leaves = [rank(left << ID_BITS | right, NO_MERGE) for left, right in zip(ids, ids[1:])]
+        tree = [leaves]
+        while len(tree[-1]) > FAN:
+            below = tree[-1]
+            tree.append([min(below[k : k + FAN]) for k in range(0, len(below), FAN)])
+        top, inner = tree[-1], tree[-2::-1]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-        while (lowest := tree[1]) != NO_MERGE:
-            node = 1
-            while node < leaves:
-                node *= 2
-                if tree[node] != lowest:
-                    node += 1
-            at = node - leaves
+        while top and (lowest := min(top)) != NO_MERGE:
+            at = top.index(lowest)
+            for level in inner:
+                at = level.index(lowest, at * FAN)
             gone, previous = after[at], before[at]
-            following = after[gone]
+            following = after[at] = after[gone]
             joined = ids[at] = merged[lowest]
-            after[at] = following
-            tree[leaves + gone] = tree[node] = NO_MERGE
             if following < n:
                 before[following] = at
-                tree[node] = rank((joined, ids[following]), NO_MERGE)
-            changed = [gone + leaves, node]
+                leaves[at] = rank(joined << ID_BITS | ids[following], NO_MERGE)
+                leaves[gone] = NO_MERGE
+            else:
+                leaves[at] = NO_MERGE
             if previous >= 0:
-                tree[leaves + previous] = rank((ids[previous], joined), NO_MERGE)
-                changed.append(leaves + previous)
-            for node in changed:
-                while (node := node >> 1):
-                    left, right = tree[2 * node], tree[2 * node + 1]
-                    low = left if left <= right else right
-                    if tree[node] == low:
-                        break
-                    tree[node] = low
-        out, at = [], 0
+                leaves[previous] = rank(ids[previous] << ID_BITS | joined, NO_MERGE)
+            if inner:
+                for node in {previous // FAN, at // FAN, gone // FAN}:
+                    for below, level in zip(tree, tree[1:]):
+                        if node < 0:
+                            break
+                        level[node] = min(below[node * FAN : node * FAN + FAN])
+                        node //= FAN
+        out, at = array("i"), 0
         while at < n:
             out.append(ids[at])
             at = after[at]
-        return tuple(out)
+        return out.tobytes()
 
-    def encode(self, text: str | None) -> Iterable[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         if not text:
-            return ()
+            return np.zeros(0, np.int32)
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
         if not any(token in text for token in self.special):
-            return chain.from_iterable(map(self.known.__getitem__, self.pieces.findall(text)))
-        return chain.from_iterable(
-            (self.special[part],) if k % 2 else chain.from_iterable(map(self.known.__getitem__, self.pieces.findall(part)))
+            return np.frombuffer(b"".join(map(self.known.__getitem__, self.pieces.findall(text))), np.int32)
+        parts = [
+            array("i", [self.special[part]]).tobytes() if k % 2 else b"".join(map(self.known.__getitem__, self.pieces.findall(part)))
             for k, part in enumerate(self.specials.split(text))
-        )
+        ]
+        return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", errors="replace")
@@ -165,7 +160,7 @@ def encode(spark: SparkSession, definition: str, text: Column) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _loaded(shared.value)
         for texts in batches:
-            rows = [np.fromiter(bpe.encode(x.as_py()), np.int32) for x in texts]
+            rows = [bpe.encode(x.as_py()) for x in texts]
             offsets = np.zeros(len(rows) + 1, np.int32)
             np.cumsum([len(x) for x in rows], out=offsets[1:])
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))
@@ -181,6 +176,8 @@ def decode(spark: SparkSession, definition: str, ids: Column) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _loaded(shared.value)
         for lists in batches:
-            yield pa.array([bpe.decode(x.as_py() or ()) for x in lists], pa.string())
+            numbers, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+            spans = zip(ends[:-1], ends[1:], lists.is_valid().to_pylist(), strict=True)
+            yield pa.array([bpe.decode(numbers[low:high].tolist()) if valid else "" for low, high, valid in spans], pa.string())
 
     return run(ids)
