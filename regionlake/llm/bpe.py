@@ -28,7 +28,7 @@ PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 NO_MERGE = 1 << 60
 ID_BITS = 32
 FAN = 32
-KEPT_PIECES = 400_000
+KEPT_PIECES = 250_000
 
 
 def byte_letters() -> dict[str, int]:

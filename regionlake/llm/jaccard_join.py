@@ -32,7 +32,7 @@ from regionlake.llm.textarrays import MULTIPLIER, byte_blocks, mix, shingle_hash
 from regionlake.operators.graph import connected_components
 
 BANDS, ROWS = 56, 5
-CELL_SHINGLES = 2_000_000
+CELL_SHINGLES = 1_000_000
 LIKENESS_PERCENT = 85
 
 

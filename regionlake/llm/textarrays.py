@@ -1,7 +1,7 @@
 """Whole columns of text as byte arrays: words and n-grams hashed with numpy.
 
 The functions here look at the texts of one Arrow batch together.  A batch is
-cut into runs of rows of about a megabyte (``byte_blocks``), so the working
+cut into runs of rows of about 256 kB (``byte_blocks``), so the working
 memory is a small multiple of that, or of the longest single text.  Every hash
 is a fixed function of the bytes: the same in each task, run and machine.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
