@@ -11,6 +11,7 @@ import argparse
 import datetime as dt
 import inspect
 
+from regionlake.operators.quality import enforce
 from regionlake.plans import analysis, checks, increments, models, news, profiling, staging, warehouse
 from regionlake.session import build_session
 from regionlake.streaming import cases as cases_stream
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(command)
         p.add_argument("--raw", required=True)
         p.add_argument("--out", required=True)
-        p.add_argument("--end", default=str(warehouse.CALENDAR_END), help="last calendar day, yyyy-mm-dd")
+        p.add_argument("--end", type=dt.date.fromisoformat, help="last calendar day, yyyy-mm-dd; by default the end of the last reported month")
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("--raw", required=True)
@@ -48,13 +49,20 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "query":
         job(args.name)(spark, args.raw).show(args.show, truncate=False)
         return
-    end = dt.date.fromisoformat(args.end)
+    reports = []
     if args.command in ("run-all", "staging"):
-        staging.run_staging_pipeline(spark, args.raw, f"{args.out}/staged", enforce_checks=True).show()
+        reports.append(staging.run_staging_pipeline(spark, args.raw, f"{args.out}/staged", enforce_checks=False))
     if args.command in ("run-all", "warehouse"):
-        warehouse.run_warehouse_pipeline(
-            spark, args.raw, f"{args.out}/staged", f"{args.out}/warehouse", end=end, enforce_checks=True
-        ).show()
+        reports.append(
+            warehouse.run_warehouse_pipeline(
+                spark, args.raw, f"{args.out}/staged", f"{args.out}/warehouse", end=args.end, enforce_checks=False
+            )
+        )
+    # every stage is built and reported before a failed check ends the run
+    for result in reports:
+        result.show(truncate=False)
+    for result in reports:
+        enforce(result)
 
 
 if __name__ == "__main__":

@@ -8,7 +8,7 @@ rows staging cannot use aside in a quarantine folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionlake.functions.dates import is_valid_date
@@ -18,7 +18,7 @@ from regionlake.plans.profiling import orphan_counts
 from regionlake.plans.staging import STAGE_CROSSWALK_SQL, crosswalk_frame
 from regionlake.schemas import POLICY_RANGES
 from regionlake.session import new_work_dir
-from regionlake.sources.sinks import write_table
+from regionlake.sources.sinks import read_table, write_table
 from regionlake.sources.tables import RawTables
 
 # Natural keys of the raw daily inputs and the event feed.
@@ -217,18 +217,17 @@ def reject_reasons(raw: RawTables) -> dict[str, DataFrame]:
 def write_rejects(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
     """Write rejected rows per table (one row per reason) and return counts per (table, reason).
 
-    The counts are observed while the quarantine is written, so the raw
-    tables are read once.
+    The rows are counted in the written quarantine, so the raw tables are
+    read once and repeated tasks count once.
     """
     counts = []
     for table, df in reject_reasons(raw).items():
         names = REJECT_REASONS[table]
         rejected = df.where(F.size("reasons") > 0).select("*", F.explode("reasons").alias("reason")).drop("reasons")
-        obs = Observation()
-        observed = rejected.observe(obs, *[F.count_if(F.col("reason") == n).alias(n) for n in names])
-        write_table(observed, f"{out_dir}/{table}", "reason", count_rows=False)
-        metrics = obs.get
-        counts += [(table, n, int(metrics[n])) for n in names]
+        write_table(rejected, f"{out_dir}/{table}", "reason", count_rows=False)
+        written = read_table(spark, f"{out_dir}/{table}", schema=rejected.schema)
+        found = {row["reason"]: row["count"] for row in written.groupBy("reason").count().collect()}
+        counts += [(table, n, found.get(n, 0)) for n in names]
     return spark.createDataFrame(counts, "table string, reason string, rows bigint")
 
 

@@ -29,14 +29,14 @@ def _staged_with_load_day(raw: RawTables, days: list[str] | None) -> DataFrame:
     return news_frame(news, crosswalk_frame(raw.fips_crosswalk), load_day=True)
 
 
-def load_news_days(spark: SparkSession, raw_dir: str, table_path: str, days: list[str] | None = None) -> int:
+def load_news_days(spark: SparkSession, raw_dir: str, table_path: str, days: list[str] | None = None) -> None:
     """Stage the news rows of the given file days and replace exactly those days in the table.
 
     ``days`` are ``DATEADDED`` values (``yyyyMMdd``); ``None`` loads every
-    day present.  Returns the number of rows written.
+    day present.
     """
     rows = _staged_with_load_day(RawTables(spark, raw_dir), days)
-    return write_partitions(rows, table_path, ["load_day"])
+    write_partitions(rows, table_path, ["load_day"])
 
 
 def read_news_days(spark: SparkSession, table_path: str) -> DataFrame:

@@ -47,14 +47,15 @@ def forecast_features(fact_level0: DataFrame, covid_search: DataFrame) -> DataFr
 
 
 def _fit_country(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Ridge-regularised least squares per horizon; forecast from the last day with signals."""
+    """Ridge-regularised least squares per horizon; forecast from the last day with a reported count."""
     pdf = pdf.sort_values("date")
     x_all = pdf[FORECAST_FEATURES].astype("float64")
     x_all = x_all.fillna(x_all.mean()).fillna(0.0)
     usable = pdf["cases_7d"].notna().to_numpy()
     rows = []
-    if usable.any():
-        last = np.flatnonzero(usable)[-1]
+    reported = pdf["new_confirmed"].notna().to_numpy()
+    if reported.any():
+        last = np.flatnonzero(reported)[-1]
         origin = pdf["date"].iloc[last]
         x_last = np.concatenate([[1.0], x_all.iloc[last].to_numpy()])
         for h in range(1, 15):
@@ -76,7 +77,7 @@ def _fit_country(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def forecast_frame(features: DataFrame) -> DataFrame:
     """Fourteen daily forecasts per country, one least-squares model per horizon."""
-    cols = ["regionId", "country_code", "date", "cases_7d", *FORECAST_FEATURES[1:], *[f"y{h}" for h in range(1, 15)]]
+    cols = ["regionId", "country_code", "date", "new_confirmed", "cases_7d", *FORECAST_FEATURES[1:], *[f"y{h}" for h in range(1, 15)]]
     return features.select(*cols).groupBy("regionId").applyInPandas(_fit_country, FORECAST_SCHEMA)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlake.functions.dates import parse_date, with_year_month
@@ -208,10 +208,8 @@ def write_searches(raw: RawTables, out_dir: str) -> StagedTable:
     names = search_symptom_names(raw.search_trends)
     wide = search_wide_frame(raw.search_trends, region_keys_frame(raw.region_index))
     n_symptoms = len(names)
-    wide_obs = Observation()
-    wide = wide.observe(wide_obs, F.count(F.lit(1)).alias("rows"))
     n_long = write_table(searches_frame(wide, names), path, "country_code", rebalance=False)
-    unpivot_cardinality(int(wide_obs.get["rows"]), n_long, n_symptoms)
+    unpivot_cardinality(wide.count(), n_long, n_symptoms)
     return _count_check("searches", path, raw.search_trends, n_long, grew=True)
 
 

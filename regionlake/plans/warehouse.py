@@ -17,9 +17,9 @@ and the row-count check cannot be broken by a repeated delivery.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionlake.functions.dates import with_calendar_parts
@@ -41,11 +41,9 @@ from regionlake.session import new_work_dir
 from regionlake.sources.sinks import read_table, write_table
 from regionlake.sources.tables import RawTables
 
-# Calendar of the daily fact.  The start is the first day any feed can
-# describe; the end is a parameter of every build, defaulting to the end of
-# the last year the feeds cover.
+# First day of the daily fact; its last day follows from the feeds unless a
+# build names one.
 CALENDAR_START = dt.date(2019, 10, 1)
-CALENDAR_END = dt.date(2020, 12, 31)
 
 DIM_REGION_COLUMNS = [
     "id", "country_code", "country_name", "subregion1_code", "subregion1_name",
@@ -76,7 +74,19 @@ def calendar_days(start: dt.date, end: dt.date) -> int:
     return (end - start).days + 1
 
 
-def dim_time_frame(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+def last_calendar_day(feeds: list[DataFrame], start: dt.date = CALENDAR_START) -> dt.date:
+    """The end of the month that holds the latest ``date`` of the feeds.
+
+    Days before ``start`` and days still to come (typing errors) don't count;
+    without any other day the calendar is the month of ``start``.
+    """
+    known = F.col("date").between(F.lit(start), F.current_date())
+    days = [feed.where(known).agg(F.max("date").alias("date")) for feed in feeds]
+    latest = reduce(DataFrame.unionByName, days).agg(F.max("date")).first()[0] or start
+    return (latest.replace(day=1) + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
+
+
+def dim_time_frame(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, with calendar parts."""
     days = spark.range(calendar_days(start, end)).select(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("date")
@@ -170,9 +180,8 @@ def fact_daily_frame(
     mobility: DataFrame | None,
     policy: DataFrame | None,
     news: DataFrame | None,
-    start: dt.date = CALENDAR_START,
-    end: dt.date = CALENDAR_END,
-    spine_observation: Observation | None = None,
+    start: dt.date,
+    end: dt.date,
 ) -> DataFrame:
     """The dense daily fact from region dimension rows and the four feeds.
 
@@ -183,10 +192,7 @@ def fact_daily_frame(
     ``None`` is left out together with its columns, for queries that need
     only some measures.
     """
-    spine = region_day_spine(regions, start, end)
-    if spine_observation is not None:
-        spine = spine.observe(spine_observation, F.count(F.lit(1)).alias("rows"))
-    fact = spine
+    fact = region_day_spine(regions, start, end)
     present = []
     for feed, measures in (
         (cases, CASE_NEW),
@@ -217,11 +223,17 @@ class Warehouse:
     columns and push filters through the whole chain.
     """
 
-    def __init__(self, spark: SparkSession, raw_dir: str, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END):
+    def __init__(self, spark: SparkSession, raw_dir: str, start: dt.date = CALENDAR_START, end: dt.date | None = None):
         self.spark = spark
         self.raw = RawTables(spark, raw_dir)
         self.start = start
-        self.end = end
+        self.given_end = end
+
+    @cached_property
+    def end(self) -> dt.date:
+        """The calendar's last day: the given one, or the one that the feeds call for."""
+        national = self.policy.where(F.col("Jurisdiction") == "NAT_TOTAL")
+        return self.given_end or last_calendar_day([self.cases, self.mobility, national, self.news], self.start)
 
     @cached_property
     def region_keys(self) -> DataFrame:
@@ -338,7 +350,7 @@ def run_warehouse_pipeline(
     raw_dir: str,
     staged_dir: str,
     out_dir: str,
-    end: dt.date = CALENDAR_END,
+    end: dt.date | None = None,
     start: dt.date = CALENDAR_START,
     enforce_checks: bool = True,
 ) -> DataFrame:
@@ -353,16 +365,17 @@ def run_warehouse_pipeline(
     searches = staging.read_staged(spark, staged_dir, "searches")
     news = staging.read_staged(spark, staged_dir, "news")
     policy = staging.read_staged(spark, staged_dir, "policy")
-    index = RawTables(spark, raw_dir).region_index
+    raw = RawTables(spark, raw_dir)
+    national = policy.where(F.col("Jurisdiction") == "NAT_TOTAL")
+    end = end or last_calendar_day([cases, mobility, national, news], start)
 
-    write_table(dim_region_frame(index), f"{out_dir}/dim_region", count_rows=False)
+    write_table(dim_region_frame(raw.region_index), f"{out_dir}/dim_region", count_rows=False)
     write_table(dim_time_frame(spark, start, end), f"{out_dir}/dim_time", count_rows=False)
-    write_table(dim_symptom_frame(searches), f"{out_dir}/dim_symptom", count_rows=False)
+    write_table(dim_symptom_frame(symptom_names_frame(spark, raw.search_trends)), f"{out_dir}/dim_symptom", count_rows=False)
     dim_symptom = read_table(spark, f"{out_dir}/dim_symptom")
     write_table(fact_searches_frame(searches, dim_symptom), f"{out_dir}/fact_searches", "country_code", count_rows=False)
 
     regions = read_table(spark, f"{out_dir}/dim_region")
-    spine_rows = Observation()
     fact = fact_daily_frame(
         regions,
         feed_cases_frame(cases),
@@ -371,10 +384,9 @@ def run_warehouse_pipeline(
         feed_news_frame(news),
         start,
         end,
-        spine_observation=spine_rows,
     )
     written = write_table(fact, f"{out_dir}/fact_daily", "country_code")
-    no_fanout(int(spine_rows.get["rows"]), written, "attaching feeds to the region-day spine")
+    no_fanout(regions.count() * calendar_days(start, end), written, "attaching feeds to the region-day spine")
 
     result = validate_warehouse_tables(spark, out_dir)
     write_table(result.coalesce(1), f"{out_dir}/_reports/warehouse", count_rows=False)
@@ -393,8 +405,12 @@ def dim_region(spark: SparkSession, raw_dir: str, out_dir: str | None = None) ->
     return read_table(spark, path, columns=DIM_REGION_COLUMNS)
 
 
-def dim_time(spark: SparkSession, raw_dir: str, end: dt.date = CALENDAR_END) -> DataFrame:
-    return dim_time_frame(spark, CALENDAR_START, end)
+def dim_time(spark: SparkSession, raw_dir: str, out_dir: str | None = None, end: dt.date | None = None) -> DataFrame:
+    """Write and return the calendar, reaching far enough for every reported day."""
+    wh = Warehouse(spark, raw_dir, end=end)
+    path = f"{out_dir or new_work_dir(spark, 'warehouse')}/dim_time"
+    write_table(wh.dim_time.coalesce(1), path, count_rows=False)
+    return read_table(spark, path, columns=["date", "month", "year", "dayofmonth", "dayofyear", "weekofyear"])
 
 
 def dim_symptom(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -434,7 +450,7 @@ def feed_news(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse(spark, raw_dir).feed_news
 
 
-def fact_daily(spark: SparkSession, raw_dir: str, end: dt.date = CALENDAR_END) -> DataFrame:
+def fact_daily(spark: SparkSession, raw_dir: str, end: dt.date | None = None) -> DataFrame:
     """The dense daily fact of every region, composed from the raw tables."""
     return Warehouse(spark, raw_dir, end=end).fact_daily()
 
@@ -443,7 +459,7 @@ def run_warehouse(
     spark: SparkSession,
     raw_dir: str,
     out_dir: str | None = None,
-    end: dt.date = CALENDAR_END,
+    end: dt.date | None = None,
     enforce_checks: bool = False,
 ) -> DataFrame:
     """Stage the raw inputs, build the warehouse and return its validation report."""
@@ -460,7 +476,8 @@ def validate_warehouse(spark: SparkSession, raw_dir: str, out_dir: str | None =
 
 
 # --------------------------------------------------------------------------- the same results in SQL
-# Over the raw tables; the calendar runs from CALENDAR_START to CALENDAR_END.
+# Over the raw tables; the calendar runs from CALENDAR_START to the end of 2020, as for feeds that end in that December.
+SQL_CALENDAR_END = dt.date(2020, 12, 31)
 
 DIM_REGION_SQL = """
 SELECT key AS id, country_code, country_name, subregion1_code, subregion1_name, subregion2_code,
@@ -525,7 +542,7 @@ def _one_version_sql(feed_sql: str, measures: list[str]) -> str:
     return (
         f"SELECT regionId, date, {', '.join(measures)} FROM (SELECT *, row_number() OVER "
         f"(PARTITION BY regionId, date ORDER BY {order}) AS rn FROM ({feed_sql}) "
-        f"WHERE regionId IS NOT NULL AND date BETWEEN DATE '{CALENDAR_START}' AND DATE '{CALENDAR_END}') "
+        f"WHERE regionId IS NOT NULL AND date BETWEEN DATE '{CALENDAR_START}' AND DATE '{SQL_CALENDAR_END}') "
         "WHERE rn = 1"
     )
 
@@ -534,7 +551,7 @@ FACT_DAILY_SQL = (
     f"""
 WITH regions AS (SELECT key AS regionId, country_code FROM region_index),
 days AS (SELECT CAST(d AS DATE) AS date
-         FROM generate_series(DATE '{CALENDAR_START}', DATE '{CALENDAR_END}', INTERVAL 1 DAY) AS s(d)),
+         FROM generate_series(DATE '{CALENDAR_START}', DATE '{SQL_CALENDAR_END}', INTERVAL 1 DAY) AS s(d)),
 spine AS (SELECT regionId, country_code, date FROM regions CROSS JOIN days),
 cases AS ("""
     + _one_version_sql(FEED_CASES_SQL, CASE_NEW)

@@ -9,8 +9,7 @@ stopped half way never looks like a complete table.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -37,7 +36,8 @@ def write_table(
 ) -> int | None:
     """Write Parquet, replacing the table, and return the number of rows written.
 
-    The row count is taken while writing (``observe``), not by a second scan.
+    The rows are counted in the written table, whose file footers hold the
+    numbers: a count taken while writing would include repeated tasks.
     A partitioned table is rebalanced on its partition columns first: each
     task then writes few folders, and adaptive execution splits a folder that
     holds a large share of the rows over several tasks.  Pass
@@ -45,28 +45,23 @@ def write_table(
     (for example before a row-expanding step).
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
-    observation = Observation()
-    out = df.observe(observation, F.count(F.lit(1)).alias("rows")) if count_rows else df
-    if cols and rebalance:
-        out = out.hint("rebalance", *cols)
+    out = df.hint("rebalance", *cols) if cols and rebalance else df
     writer = out.write.mode(mode)
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
-    return int(observation.get["rows"]) if count_rows else None
+    return df.sparkSession.read.schema(df.schema).parquet(path).count() if count_rows else None
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    observation = Observation()
-    out = df.observe(observation, F.count(F.lit(1)).alias("rows")).hint("rebalance", *partition_by)
     (
-        out.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return int(observation.get["rows"])
 
 
 def read_table(
@@ -103,21 +98,28 @@ def sql_temp_view(df: DataFrame, name: str, query: str) -> DataFrame:
     return df.sparkSession.sql(query)
 
 
-def table_versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions of a copy-on-write table stored as ``<root>/version=<n>``."""
-    if not exists(spark, root):
-        return []
-    found = set()
-    for path in spark.read.parquet(root).inputFiles():
-        for part in path.split("/"):
-            if part.startswith("version="):
-                found.add(int(part.split("=", 1)[1]))
-    return sorted(v for v in found if is_complete(spark, f"{root}/version={v}"))
+def current_version(spark: SparkSession, root: str) -> int:
+    """The newest complete version of a copy-on-write table stored as ``<root>/version=<n>``; 0 if there is none.
+
+    Versions count up from 1 and only the last can be incomplete, so success
+    markers are looked up by doubling and halving, without listing any folder.
+    """
+    high = 1
+    while is_complete(spark, f"{root}/version={high}"):
+        high *= 2
+    low = high // 2
+    while high - low > 1:
+        middle = (low + high) // 2
+        if is_complete(spark, f"{root}/version={middle}"):
+            low = middle
+        else:
+            high = middle
+    return low
 
 
 def current_version_path(spark: SparkSession, root: str) -> str | None:
-    versions = table_versions(spark, root)
-    return f"{root}/version={versions[-1]}" if versions else None
+    version = current_version(spark, root)
+    return f"{root}/version={version}" if version else None
 
 
 def write_next_version(df: DataFrame, root: str, partition_by: str | list[str] | None = None) -> str:
@@ -126,7 +128,6 @@ def write_next_version(df: DataFrame, root: str, partition_by: str | list[str] |
     Readers always take the newest complete version, so a merge that stops
     half way leaves the previous version current and can simply run again.
     """
-    versions = table_versions(df.sparkSession, root)
-    path = f"{root}/version={(versions[-1] + 1) if versions else 1}"
+    path = f"{root}/version={current_version(df.sparkSession, root) + 1}"
     write_table(df, path, partition_by, count_rows=False)
     return path

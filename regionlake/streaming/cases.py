@@ -18,8 +18,9 @@ from regionlake.operators.reshape import one_row_per_key
 from regionlake.plans.staging import CASES_COLUMNS, STAGED_SCHEMAS, cases_frame, region_keys_frame
 from regionlake.schemas import CASES_DDL
 from regionlake.session import new_work_dir
-from regionlake.sources.sinks import exists, read_table, write_partitions, write_table
+from regionlake.sources.sinks import exists, is_complete, read_table, write_partitions, write_table
 from regionlake.sources.tables import RawTables
+from regionlake.streaming.files import file_stream, table_files
 
 PARTITIONS = ["country_code", "year", "month"]
 KEYS = ["key", "date"]
@@ -37,16 +38,20 @@ def merge_by_key(
 
     Stored rows of the touched partitions whose key is not updated are kept;
     the merged partitions are written to ``scratch_path`` first, because a
-    table cannot be overwritten while it is being read.
+    table cannot be overwritten while it is being read.  If an earlier run
+    stopped after that, its copy is published again: the table may be half
+    replaced and no longer holds what the merge started from.
     """
     merged = updates
-    if exists(spark, table_path):
+    finished = is_complete(spark, scratch_path)
+    if not finished and exists(spark, table_path):
         touched = maybe_broadcast(updates.select(*partition_by).distinct())
         stored = read_table(spark, table_path, schema=STAGED_SCHEMAS["cases"], columns=CASES_COLUMNS, require_complete=False)
         stored = stored.join(touched, partition_by, "left_semi")
         kept = stored.join(updates.select(*keys), keys, "left_anti")
         merged = kept.unionByName(updates.select(*CASES_COLUMNS))
-    write_table(merged.select(*CASES_COLUMNS), scratch_path, count_rows=False)
+    if not finished:
+        write_table(merged.select(*CASES_COLUMNS), scratch_path, count_rows=False)
     copy = read_table(spark, scratch_path, schema=STAGED_SCHEMAS["cases"], columns=CASES_COLUMNS)
     write_partitions(copy, table_path, partition_by)
 
@@ -61,12 +66,7 @@ def upsert_cases_stream(
     files_per_trigger: int = 1,
 ) -> None:
     """Stream case files arriving in ``folder`` and upsert them by (key, date) into ``table_path``."""
-    stream = (
-        spark.readStream.schema(CASES_DDL)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
-    )
+    stream = file_stream(spark, CASES_DDL, folder, pattern, files_per_trigger)
     staged = cases_frame(stream, region_keys).where(F.col("date").isNotNull())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -87,5 +87,6 @@ def cases_stream_upsert(spark: SparkSession, raw_dir: str, out_dir: str | None =
     """Stream the case reports of a raw folder into the upserted table and return it."""
     root = out_dir or new_work_dir(spark, "cases-stream")
     keys = region_keys_frame(RawTables(spark, raw_dir).region_index)
-    upsert_cases_stream(spark, raw_dir, keys, f"{root}/cases", f"{root}/_work", pattern="case_reports.parquet")
+    folder, pattern = table_files(spark, raw_dir, "case_reports.parquet")
+    upsert_cases_stream(spark, folder, keys, f"{root}/cases", f"{root}/_work", pattern=pattern)
     return read_table(spark, f"{root}/cases", schema=STAGED_SCHEMAS["cases"], columns=CASES_COLUMNS, require_complete=False)

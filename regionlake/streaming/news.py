@@ -30,8 +30,9 @@ from regionlake.schemas import NEWS_DDL, NEWS_MEASURES
 from regionlake.session import new_work_dir
 from regionlake.sources.sinks import exists, write_partitions, write_table
 from regionlake.sources.tables import RawTables
+from regionlake.streaming.files import file_stream, table_files
 
-# File name of the news table inside a raw folder, streamed as one arrival.
+# Name of the news table inside a raw folder.
 RAW_NEWS_FILE = "news_events.parquet"
 
 NEWS_LOAD_DDL = STAGED_SCHEMAS["news"] + ", load_day date"
@@ -39,12 +40,7 @@ NEWS_LOAD_DDL = STAGED_SCHEMAS["news"] + ", load_day date"
 
 def news_file_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_trigger: int = 1) -> DataFrame:
     """Raw news rows from Parquet export files arriving in ``folder`` whose names match ``pattern``."""
-    return (
-        spark.readStream.schema(NEWS_DDL)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
-    )
+    return file_stream(spark, NEWS_DDL, folder, pattern, files_per_trigger)
 
 
 def stage_news_stream(
@@ -78,9 +74,10 @@ def news_stream_staging(spark: SparkSession, raw_dir: str, out_dir: str | None =
     """Stream the news export files of a raw folder into the staged table and return it."""
     root = out_dir or new_work_dir(spark, "news-stream")
     raw = RawTables(spark, raw_dir)
+    folder, pattern = table_files(spark, raw_dir, RAW_NEWS_FILE)
     stage_news_stream(
-        spark, raw_dir, crosswalk_frame(raw.fips_crosswalk),
-        f"{root}/staged", f"{root}/_checkpoints/staged", pattern=RAW_NEWS_FILE,
+        spark, folder, crosswalk_frame(raw.fips_crosswalk),
+        f"{root}/staged", f"{root}/_checkpoints/staged", pattern=pattern,
     )
     return read_stream_table(spark, f"{root}/staged")
 
@@ -126,7 +123,8 @@ def news_stream_metrics(spark: SparkSession, raw_dir: str, out_dir: str | None =
     """Stream the news export files of a raw folder into the daily measures and return them."""
     root = out_dir or new_work_dir(spark, "news-metrics")
     raw = RawTables(spark, raw_dir)
-    news_metrics_stream(spark, raw_dir, crosswalk_frame(raw.fips_crosswalk), root, pattern=RAW_NEWS_FILE)
+    folder, pattern = table_files(spark, raw_dir, RAW_NEWS_FILE)
+    news_metrics_stream(spark, folder, crosswalk_frame(raw.fips_crosswalk), root, pattern=pattern)
     if not exists(spark, f"{root}/metrics"):
         return spark.createDataFrame([], "regionId string, date date, " + ", ".join(
             f"{c} {'double' if ('perc' in c or 'avgtone' in c or 'gtscale' in c) else 'bigint'}" for c in NEWS_MEASURES
