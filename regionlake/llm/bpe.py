@@ -28,7 +28,7 @@ PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 NO_MERGE = 1 << 60
 ID_BITS = 32
 FAN = 32
-KEPT_PIECES = 250_000
+KEPT_PIECES = 40_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -52,13 +52,32 @@ class MergedPieces(dict):
         return ids
 
 
-class Bpe:
-    """A byte-level BPE vocabulary, read from the text of a ``tokenizer.json`` file."""
+class Tokens:
+    """The bytes that each token stands for, read from the text of a ``tokenizer.json`` file: all that decoding needs."""
 
     def __init__(self, definition: str):
-        parts = json.loads(definition)
+        self.read(json.loads(definition))
+
+    def read(self, parts: dict) -> None:
         vocabulary, letters = parts["model"]["vocab"], byte_letters()
         self.special = {token["content"]: token["id"] for token in parts.get("added_tokens", [])}
+        self.token_bytes = [b""] * (1 + max([*vocabulary.values(), *self.special.values()]))
+        for token, number in vocabulary.items():
+            known = all(letter in letters for letter in token)
+            self.token_bytes[number] = bytes(letters[x] for x in token) if known else token.encode()
+        for token, number in self.special.items():
+            self.token_bytes[number] = token.encode()
+
+    def decode(self, ids: Iterable[int]) -> str:
+        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", errors="replace")
+
+
+class Bpe(Tokens):
+    """A byte-level BPE vocabulary with its merges."""
+
+    def read(self, parts: dict) -> None:
+        super().read(parts)
+        vocabulary, letters = parts["model"]["vocab"], byte_letters()
         self.byte_ids = [0] * 256
         for letter, byte in letters.items():
             self.byte_ids[byte] = vocabulary[letter]
@@ -68,12 +87,6 @@ class Bpe:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.ranks.setdefault(vocabulary[left] << ID_BITS | vocabulary[right], len(self.merged))
             self.merged.append(vocabulary[left + right])
-        self.token_bytes = [b""] * (1 + max([*vocabulary.values(), *self.special.values()]))
-        for token, number in vocabulary.items():
-            known = all(letter in letters for letter in token)
-            self.token_bytes[number] = bytes(letters[x] for x in token) if known else token.encode()
-        for token, number in self.special.items():
-            self.token_bytes[number] = token.encode()
         self.pieces = regex.compile(PIECE)
         names = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
@@ -132,20 +145,16 @@ class Bpe:
         ]
         return np.frombuffer(b"".join(parts), np.int32)
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", errors="replace")
-
 
-_LOADED: dict[int, Bpe] = {}
+_LOADED: dict[type, tuple[int, Tokens]] = {}
 
 
-def _loaded(definition: str) -> Bpe:
-    """One vocabulary per worker process, kept over its tasks with the pieces it has merged."""
+def _loaded(kind: type[Tokens], definition: str) -> Tokens:
+    """One vocabulary of a kind per worker process, kept over its tasks with the pieces it has merged."""
     key = hash(definition)
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = Bpe(definition)
-    return _LOADED[key]
+    if _LOADED.get(kind, (None,))[0] != key:
+        _LOADED[kind] = key, kind(definition)
+    return _LOADED[kind][1]
 
 
 def encode(spark: SparkSession, definition: str, text: Column) -> Column:
@@ -158,7 +167,7 @@ def encode(spark: SparkSession, definition: str, text: Column) -> Column:
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(shared.value)
+        bpe = _loaded(Bpe, shared.value)
         for texts in batches:
             rows = [bpe.encode(x.as_py()) for x in texts]
             offsets = np.zeros(len(rows) + 1, np.int32)
@@ -174,7 +183,7 @@ def decode(spark: SparkSession, definition: str, ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(shared.value)
+        bpe = _loaded(Tokens, shared.value)
         for lists in batches:
             numbers, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
             spans = zip(ends[:-1], ends[1:], lists.is_valid().to_pylist(), strict=True)
