@@ -118,10 +118,14 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     listed = written(texts.select("doc", F.col("bytes").cast("string").alias("text")).mapInArrow(list_anchors, "doc long, anchor long, around long, start int"), "anchors")
     origin = F.xxhash64("doc", "start")
     twice = listed.select("anchor", origin.alias("origin")).groupBy("anchor").agg(F.min("origin").alias("one"), F.max("origin").alias("other"))
-    shared = written(listed.join(twice.filter("one != other").select("anchor"), "anchor").withColumn("origin", origin), "shared-anchors")
-    kinds = shared.groupBy("anchor", "around").agg(F.min("origin").alias("one"), F.max("origin").alias("other"))
-    mixed = kinds.groupBy("anchor").agg((F.min("around") != F.max("around")).alias("mixed"))
-    known = written(shared.join(kinds, ["anchor", "around"]).join(mixed, "anchor"), "surroundings")
+    # aggregates are written before they are joined, so that Spark can split an anchor that many documents have
+    twice = written(twice.filter("one != other").select("anchor"), "repeated-anchors")
+    shared = written(listed.join(twice, "anchor").withColumn("origin", origin), "shared-anchors")
+    kinds = written(shared.groupBy("anchor", "around").agg(F.min("origin").alias("one"), F.max("origin").alias("other")), "kinds")
+    mixed = written(kinds.groupBy("anchor").agg((F.min("around") != F.max("around")).alias("mixed")), "mixed-anchors")
+    kinds = written(kinds.join(mixed, "anchor"), "marked-kinds")
+    known = shared.join(kinds, ["anchor", "around"])
+    known = written(known.select("doc", "anchor", "start", "origin", "one", "other", "mixed"), "surroundings")
     end = F.col("start") + MARGIN + LENGTH
     whole = known.filter("one != other").select("doc", F.col("start").alias("low"), end.alias("high"))
     first = known.filter("mixed and origin = one")
