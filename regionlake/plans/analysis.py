@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from regionlake.functions.dates import week_start
 from regionlake.functions.numbers import guarded_corr
+from regionlake.functions.text import symptom_group
 from regionlake.operators.joins import maybe_broadcast
 from regionlake.operators.reshape import unpivot_wide
 from regionlake.plans.staging import STAGE_POLICY_SQL, STAGE_SEARCHES_SQL
@@ -210,6 +211,33 @@ def top_symptoms_frame(
     )
 
 
+def peak_weeks_frame(fact_searches: DataFrame) -> DataFrame:
+    """Per region and symptom: the week with the highest mean interest (the earliest on a tie) against the mean of all rows.
+
+    Weeks start on Monday, and a week's mean is rounded to six decimals.
+    Days are added up per week before anything is compared, so a pair
+    brings one row per week to the second aggregate.
+    """
+    rows = fact_searches.where(F.col("date").isNotNull() & F.col("search_trend").isNotNull())
+    weeks = rows.groupBy("regionId", "symptom", week_start("date").alias("week")).agg(
+        F.sum("search_trend").alias("s"), F.count("search_trend").alias("n")
+    )
+    level = F.round(F.col("s") / F.col("n"), 6)
+    best = weeks.groupBy("regionId", "symptom").agg(
+        F.max(F.struct(level.alias("level"), (-F.unix_date("week")).alias("day"))).alias("peak"),
+        (F.sum("s") / F.sum("n")).alias("usual_level"),
+    )
+    return best.select(
+        "regionId",
+        "symptom",
+        symptom_group("symptom").alias("symptom_group"),
+        F.date_from_unix_date(-F.col("peak.day")).alias("peak_week"),
+        F.col("peak.level").alias("peak_level"),
+        "usual_level",
+        F.try_divide("peak.level", "usual_level").alias("lift"),
+    )
+
+
 def lead_lag_frame(trend: DataFrame, cases: DataFrame, regions_level0: DataFrame, max_lag: int = 14, min_pairs: int = 3) -> DataFrame:
     """Per region, the lag (0..max_lag days) at which searches best correlate with later cases.
 
@@ -280,9 +308,7 @@ def subnational_policy_frame(policy: DataFrame, index: DataFrame) -> DataFrame:
 
 def covid_search_daily(wh: Warehouse, regions: DataFrame) -> DataFrame:
     """Daily mean interest in covid-group symptoms for the given regions."""
-    keys = maybe_broadcast(regions.select(F.col("id").alias("regionId")))
-    rows = wh.fact_searches.join(keys, "regionId", "left_semi")
-    return search_group_frame(rows, wh.dim_symptom, groups=["covid"])
+    return search_group_frame(wh.searches_of(regions, "covid"), wh.dim_symptom, groups=["covid"])
 
 
 def _level0(wh: Warehouse) -> DataFrame:
@@ -340,7 +366,14 @@ def search_group_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def search_top_symptoms(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return top_symptoms_frame(wh.fact_searches, _level0(wh))
+    level0 = _level0(wh)
+    return top_symptoms_frame(wh.searches_of(level0), level0)
+
+
+def search_peak_weeks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """When search interest in each symptom peaked per country, and how far above its usual level."""
+    wh = Warehouse(spark, raw_dir)
+    return peak_weeks_frame(wh.searches_of(_level0(wh)))
 
 
 def search_cases_lead_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -476,3 +509,19 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY mean_trend DES
 SELECT country_code, CAST(rank AS INTEGER), symptom, mean_trend FROM ranked WHERE rank <= 10
 """
 )
+
+SEARCH_PEAK_WEEKS_SQL = (
+    "WITH s AS (" + STAGE_SEARCHES_SQL + "), sym AS (" + DIM_SYMPTOM_SQL + """),
+r AS (
+  SELECT s.key, s.symptom, s.search_trend, CAST(date_trunc('week', s.date) AS DATE) AS week
+  FROM s JOIN region_index i ON s.key = i.key
+  WHERE i.aggregation_level = '0' AND s.date IS NOT NULL AND s.search_trend IS NOT NULL),
+weeks AS (SELECT key, symptom, week, round(avg(search_trend), 6) AS level FROM r GROUP BY ALL),
+best AS (SELECT *, row_number() OVER (PARTITION BY key, symptom ORDER BY level DESC, week) AS place FROM weeks),
+usual AS (SELECT key, symptom, avg(search_trend) AS level FROM r GROUP BY ALL)
+SELECT best.key AS regionId, best.symptom, sym.symptom_group, best.week AS peak_week, best.level AS peak_level,
+       usual.level AS usual_level, best.level / NULLIF(usual.level, 0) AS lift
+FROM best JOIN usual ON best.key = usual.key AND best.symptom = usual.symptom JOIN sym ON best.symptom = sym.symptom
+WHERE place = 1
+"""
+)

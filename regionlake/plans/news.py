@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlake.functions.dates import parse_date
-from regionlake.functions.text import url_host
+from regionlake.functions.text import trim_code, url_host
 from regionlake.operators.graph import connected_components, pagerank
 from regionlake.operators.joins import lookup_join
 from regionlake.operators.news_metrics import news_measures
 from regionlake.operators.profiling import top_k
 from regionlake.operators.sketches import approx_distinct, approx_median, heavy_hitters
 from regionlake.plans.staging import STAGE_CROSSWALK_SQL, STAGE_NEWS_SQL
-from regionlake.plans.warehouse import Warehouse
+from regionlake.plans.warehouse import NEWS_MEASURES_SQL, Warehouse
 from regionlake.schemas import NEWS_MEASURES
 from regionlake.sources.tables import RawTables
 
@@ -144,6 +144,31 @@ def news_subnational_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
     return measures.select("country_code", "adm1_code", "date", *NEWS_MEASURES)
 
 
+def state_codes_frame(adm1_crosswalk: DataFrame, index: DataFrame) -> DataFrame:
+    """Each first-level place code with the index states it names; pairs count once, codes lose white space around them."""
+    states = index.where(F.col("aggregation_level") == "1").select(F.col("key").alias("regionId"))
+    codes = adm1_crosswalk.select(trim_code("adm1_code").alias("ActionGeo_ADM1Code"), trim_code("region_key").alias("regionId"))
+    return lookup_join(codes.distinct(), states.distinct(), "regionId", "left_semi")
+
+
+def news_state_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The sixteen news measures per state of the region index and event day; a state's codes are pooled."""
+    wh = Warehouse(spark, raw_dir)
+    codes = state_codes_frame(wh.raw.adm1_crosswalk, wh.raw.region_index)
+    placed = lookup_join(wh.news, codes, "ActionGeo_ADM1Code", "inner")
+    return news_measures(placed, ("regionId", "date")).select("regionId", "date", *NEWS_MEASURES)
+
+
+NEWS_STATE_FEED_SQL = NEWS_MEASURES_SQL.replace("{staged}", r"""
+SELECT n.* REPLACE (c.region AS country_code)
+FROM (""" + STAGE_NEWS_SQL + r""") n JOIN (
+  SELECT DISTINCT regexp_replace(adm1_code, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS code,
+         regexp_replace(region_key, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS region
+  FROM adm1_crosswalk) c ON n.ActionGeo_ADM1Code = c.code
+WHERE c.region IN (SELECT key FROM region_index WHERE aggregation_level = '1')
+""")
+
+
 def actor_links(news: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Actor-country nodes and directed, weighted links between different countries."""
     a, b = F.col("Actor1CountryCode"), F.col("Actor2CountryCode")

@@ -103,12 +103,13 @@ def search_wide_frame(wide: DataFrame, region_keys: DataFrame, prefix: str = SEA
     The symptom cells are packed, as delivered, into one array in column
     order (names from :func:`search_symptom_names`).  Joining and parsing
     the date happen once per wide row; the rows are spread over the
-    cluster by key before they are expanded.
+    cluster by key and date before they are expanded, so a region with a
+    large share of the rows never expands inside one task.
     """
     symptoms = search_symptom_columns(wide, prefix)
     if not symptoms:
         raise ValueError(f"no column starts with {prefix!r}")
-    matched = spread(enrich_by_key(wide, region_keys), ["key"])
+    matched = spread(enrich_by_key(wide, region_keys), ["key", "date"])
     return matched.select(
         "key",
         parse_date("date", "yyyy-MM-dd").alias("date"),
@@ -200,7 +201,7 @@ def write_mobility(raw: RawTables, out_dir: str) -> StagedTable:
 def write_searches(raw: RawTables, out_dir: str) -> StagedTable:
     """Unpivot and write searches; checks long rows = matched wide rows x symptoms.
 
-    The wide rows are spread by region key before the expansion, so the
+    The wide rows are spread by region key and date before the expansion, so the
     400-fold larger long rows are written where they are produced, without
     a shuffle of their own.
     """

@@ -283,6 +283,22 @@ class Warehouse:
     def fact_searches(self) -> DataFrame:
         return fact_searches_frame(self.searches, self.dim_symptom)
 
+    def searches_of(self, regions: DataFrame, group: str | None = None) -> DataFrame:
+        """The search fact of some regions of ``dim_region``, or of one symptom group in them.
+
+        Rows and symptom columns are chosen before the wide table is
+        expanded, so nothing else is read or multiplied.
+        """
+        wide = self.raw.search_trends
+        if group is not None:
+            names = [r["symptom"] for r in self.dim_symptom.where(F.col("symptom_group") == group).collect()]
+            wide = wide.select("date", "key", *[F.col(f"`{SEARCH_PREFIX}{name}`") for name in names])
+        if not staging.search_symptom_names(wide):
+            return self.fact_searches.limit(0)
+        keys = regions.select(F.col("id").alias("key"), "country_code")
+        packed = staging.search_wide_frame(wide, keys)
+        return fact_searches_frame(staging.searches_frame(packed, staging.search_symptom_names(wide)), self.dim_symptom)
+
     @cached_property
     def feed_cases(self) -> DataFrame:
         return feed_cases_frame(self.cases)
@@ -518,8 +534,9 @@ SELECT country_code, date, count(DISTINCT GLOBALEVENTID) AS ev, sum(NumMentions)
 FROM staged_news {where} GROUP BY country_code, date
 """
 
-FEED_NEWS_SQL = (
-    "WITH staged_news AS (" + staging.STAGE_NEWS_SQL + "), g AS (" + _NEWS_GROUP.format(where="")
+# The news measures per country_code and date of any rows shaped like staged news.
+NEWS_MEASURES_SQL = (
+    "WITH staged_news AS ({staged}), g AS (" + _NEWS_GROUP.format(where="")
     + "), t AS (" + _NEWS_GROUP.format(where="WHERE covid") + """)
 SELECT g.country_code AS regionId, g.date,
        CAST(g.ev AS BIGINT) AS gd_events_general, CAST(g.mentions AS BIGINT) AS gd_nummentions_general,
@@ -535,6 +552,7 @@ SELECT g.country_code AS regionId, g.date,
 FROM g LEFT JOIN t ON g.country_code IS NOT DISTINCT FROM t.country_code AND g.date IS NOT DISTINCT FROM t.date
 """
 )
+FEED_NEWS_SQL = NEWS_MEASURES_SQL.replace("{staged}", staging.STAGE_NEWS_SQL)
 
 
 def _one_version_sql(feed_sql: str, measures: list[str]) -> str:

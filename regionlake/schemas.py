@@ -18,6 +18,7 @@ RAW_TABLES = (
     "policy_responses",
     "fips_crosswalk",
     "event_codes",
+    "adm1_crosswalk",
 )
 
 CASE_NEW = ["new_confirmed", "new_deceased", "new_recovered", "new_tested"]

@@ -45,6 +45,11 @@ def test_search_expansion_is_spread_and_generated(spark, raw_dir):
     assert "posexplode" in plan and "Exchange hashpartitioning(key" in plan
 
 
+def test_search_analyses_read_only_their_symptoms(spark, raw_dir):
+    plan = plan_of(analysis.search_cases_lead_lag(spark, raw_dir))
+    assert "search_trends_fever" in plan and "search_trends_anxiety" not in plan
+
+
 def test_country_analyses_build_only_the_feeds_they_use(spark, raw_dir):
     plan = plan_of(analysis.monthly_country_rollup(spark, raw_dir))
     assert "CartesianProduct" not in plan
