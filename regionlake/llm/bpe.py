@@ -28,7 +28,7 @@ PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 NO_MERGE = 1 << 60
 ID_BITS = 32
 FAN = 32
-KEPT_PIECES = 40_000
+KEPT_PIECES = 100_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -39,14 +39,20 @@ def byte_letters() -> dict[str, int]:
 
 
 class MergedPieces(dict):
-    """Token ids, as 32-bit numbers, of the pieces seen so far; a new piece is merged when it is first looked up."""
+    """Token ids, as 32-bit numbers, of pieces seen lately; a new piece is merged when it is first looked up.
+
+    When there are ``KEPT_PIECES``, they become ``older`` ones, of which only those that are looked up again stay.
+    """
 
     def __init__(self, bpe: Bpe):
         super().__init__()
         self.bpe = bpe
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.bpe.merge(piece.encode())
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.bpe.merge(piece.encode())
         if len(piece) <= 64:
             self[piece] = ids
         return ids
@@ -136,6 +142,7 @@ class Bpe(Tokens):
         if not text:
             return np.zeros(0, np.int32)
         if len(self.known) > KEPT_PIECES:
+            self.known.older = dict(self.known)
             self.known.clear()
         if not any(token in text for token in self.special):
             return np.frombuffer(b"".join(map(self.known.__getitem__, self.pieces.findall(text))), np.int32)
