@@ -18,8 +18,9 @@ RAW_TABLES = (
     "policy_responses",
     "fips_crosswalk",
     "event_codes",
-    "adm1_crosswalk",
 )
+# With the lookup that only the news per state reads.
+ALL_TABLES = (*RAW_TABLES, "adm1_crosswalk")
 
 CASE_NEW = ["new_confirmed", "new_deceased", "new_recovered", "new_tested"]
 CASE_TOTAL = ["total_confirmed", "total_deceased", "total_recovered", "total_tested"]

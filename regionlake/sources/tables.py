@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionlake.schemas import CASES_DDL, MOBILITY_DDL, NEWS_DDL, POLICY_DDL, RAW_TABLES
+from regionlake.schemas import ALL_TABLES, CASES_DDL, MOBILITY_DDL, NEWS_DDL, POLICY_DDL
 
 
 def raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One raw dataset stored as ``<raw_dir>/<name>.parquet``."""
-    if name not in RAW_TABLES:
-        raise ValueError(f"unknown raw table {name!r}; expected one of {RAW_TABLES}")
+    if name not in ALL_TABLES:
+        raise ValueError(f"unknown raw table {name!r}; expected one of {ALL_TABLES}")
     return spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -33,7 +33,7 @@ class RawTables:
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in RAW_TABLES:
+        if name.startswith("_") or name not in ALL_TABLES:
             raise AttributeError(name)
         if name not in self._frames:
             self._frames[name] = raw_table(self.spark, self.raw_dir, name)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-from regionlake.schemas import RAW_TABLES
+from regionlake.schemas import ALL_TABLES
 
 # Sums of doubles depend on their order; values agree to this tolerance.
 REL_TOL = 1e-9
@@ -17,7 +17,7 @@ ABS_TOL = 1e-9
 
 def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in ALL_TABLES:
         path = os.path.join(raw_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

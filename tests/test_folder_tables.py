@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from regionlake.plans import staging
 from regionlake.plans.warehouse import Warehouse
-from regionlake.schemas import RAW_TABLES
+from regionlake.schemas import ALL_TABLES
 from regionlake.streaming import news as news_stream
 
 
@@ -18,7 +18,7 @@ from regionlake.streaming import news as news_stream
 def folder(spark, small_raw_dir):
     """The raw tables as folders; case dates are moved 60 days on for the test."""
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in RAW_TABLES:
+    for name in ALL_TABLES:
         frame = spark.read.parquet(f"{small_raw_dir}/{name}.parquet")
         if name == "case_reports":
             frame = frame.withColumn("date", F.date_add("date", 60))
