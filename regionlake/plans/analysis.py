@@ -20,7 +20,14 @@ from regionlake.functions.text import symptom_group
 from regionlake.operators.joins import maybe_broadcast
 from regionlake.operators.reshape import unpivot_wide
 from regionlake.plans.staging import STAGE_POLICY_SQL, STAGE_SEARCHES_SQL
-from regionlake.plans.warehouse import DIM_SYMPTOM_SQL, FACT_DAILY_SQL, FACT_MEASURES, FEED_POLICY_SQL, Warehouse
+from regionlake.plans.warehouse import (
+    DIM_SYMPTOM_SQL,
+    FACT_DAILY_SQL,
+    FACT_MEASURES,
+    FEED_CASES_SQL,
+    FEED_POLICY_SQL,
+    Warehouse,
+)
 from regionlake.schemas import POLICY_MEASURES, POLICY_ORDINALS
 
 # --------------------------------------------------------------------------- rollups
@@ -296,6 +303,49 @@ def policy_changes_frame(feed_policy: DataFrame, measures: list[str] = POLICY_OR
     )
 
 
+def policy_effect_frame(changes: DataFrame, feed_cases: DataFrame) -> DataFrame:
+    """Per measure: how daily cases in the four weeks after a tightening compare with the two weeks before it.
+
+    The mean of days 14 to 27 after the change is held against that of the
+    14 days before.  Every tightening asks for its 28 days by an equi-join,
+    so the work grows with the number of changes, not with pairs of days.
+    """
+    tightened = changes.where((F.col("value") > F.col("previous_value")) & ~F.col("measure").endswith("_Flag"))
+    offsets = F.concat(F.sequence(F.lit(-14), F.lit(-1)), F.sequence(F.lit(14), F.lit(27)))
+    asked = tightened.select("regionId", "measure", F.col("date").alias("changed"), F.explode(offsets).alias("offset"))
+    asked = asked.withColumn("date", F.date_add("changed", F.col("offset")))
+    reported = feed_cases.where(F.col("date").isNotNull() & F.col("new_confirmed").isNotNull())
+    daily = reported.groupBy("regionId", "date").agg(F.max("new_confirmed").alias("cases"))
+    means = asked.join(daily, ["regionId", "date"], "left").groupBy("regionId", "measure", "changed").agg(
+        F.avg(F.when(F.col("offset") < 0, F.col("cases"))).alias("before"),
+        F.avg(F.when(F.col("offset") > 0, F.col("cases"))).alias("after"),
+    )
+    measured = (F.col("before") > 0) & F.col("after").isNotNull()
+    return means.groupBy("measure").agg(
+        F.count(F.lit(1)).alias("tightenings"),
+        F.count_if(measured).alias("measured"),
+        F.median(F.when(measured, F.col("after") / F.col("before"))).alias("median_ratio"),
+        F.avg(F.when(measured, (F.col("after") < F.col("before")).cast("int"))).alias("falling_share"),
+    )
+
+
+def outbreak_frame(feed_cases: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each region's first case, in days from the first anywhere and from the first in its country."""
+    found = feed_cases.where(F.col("date").isNotNull() & (F.col("new_confirmed") > 0))
+    first = found.groupBy("regionId").agg(F.min("date").alias("first_case_day"))
+    rows = regions.select(F.col("id").alias("regionId"), "country_code", "aggregation_level").join(first, "regionId", "left")
+    countries = rows.groupBy(F.col("country_code").alias("of")).agg(F.min("first_case_day").alias("country_day"))
+    anywhere = first.agg(F.min("first_case_day")).scalar()
+    return rows.join(countries, F.col("country_code").eqNullSafe(F.col("of")), "left").select(
+        "regionId",
+        "country_code",
+        "aggregation_level",
+        "first_case_day",
+        F.datediff("first_case_day", anywhere).alias("days_after_first"),
+        F.datediff("first_case_day", "country_day").alias("days_after_country"),
+    )
+
+
 def subnational_policy_frame(policy: DataFrame, index: DataFrame) -> DataFrame:
     """State-level policy rows whose region code is an index key, keyed by that region."""
     keys = maybe_broadcast(index.select(F.col("key").alias("RegionCode")))
@@ -392,6 +442,18 @@ def policy_change_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     return policy_changes_frame(Warehouse(spark, raw_dir).feed_policy)
 
 
+def policy_effect_on_cases(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which policy measures were followed by falling case numbers."""
+    wh = Warehouse(spark, raw_dir)
+    return policy_effect_frame(policy_changes_frame(wh.feed_policy), wh.feed_cases)
+
+
+def outbreak_timeline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Where the outbreak started and how it spread over the regions."""
+    wh = Warehouse(spark, raw_dir)
+    return outbreak_frame(wh.feed_cases, wh.dim_region)
+
+
 def policy_subnational_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
     return subnational_policy_frame(wh.policy, wh.raw.region_index)
@@ -485,6 +547,33 @@ FROM seq WHERE previous_value IS NOT NULL AND previous_value <> value
 """
 )
 
+POLICY_EFFECT_ON_CASES_SQL = (
+    "WITH e AS (SELECT * FROM (" + POLICY_CHANGE_EVENTS_SQL + """) AS x(regionId, measure, day, previous_value, value)
+      WHERE value > previous_value AND NOT ends_with(measure, '_Flag')),
+c AS (SELECT regionId, date, max(new_confirmed) AS n FROM (""" + FEED_CASES_SQL + """)
+      WHERE new_confirmed IS NOT NULL GROUP BY regionId, date),
+m AS (SELECT e.regionId, e.measure, e.day, avg(c.n) FILTER (WHERE c.date BETWEEN e.day - 14 AND e.day - 1) AS a,
+             avg(c.n) FILTER (WHERE c.date BETWEEN e.day + 14 AND e.day + 27) AS b
+      FROM e LEFT JOIN c ON c.regionId = e.regionId GROUP BY e.regionId, e.measure, e.day)
+SELECT measure, count(*) AS tightenings, count(*) FILTER (WHERE a > 0 AND b IS NOT NULL) AS measured,
+       median(b / a) FILTER (WHERE a > 0 AND b IS NOT NULL) AS median_ratio,
+       avg(CASE WHEN b < a THEN 1.0 ELSE 0.0 END) FILTER (WHERE a > 0 AND b IS NOT NULL) AS falling_share
+FROM m GROUP BY measure
+"""
+)
+
+OUTBREAK_TIMELINE_SQL = (
+    "WITH f AS (SELECT regionId, min(date) AS day FROM (" + FEED_CASES_SQL + """)
+      WHERE new_confirmed > 0 GROUP BY regionId),
+r AS (SELECT i.key AS regionId, i.country_code, TRY_CAST(i.aggregation_level AS INTEGER) AS aggregation_level, f.day
+      FROM region_index i LEFT JOIN f ON i.key = f.regionId)
+SELECT regionId, country_code, aggregation_level, day AS first_case_day,
+       CAST(date_diff('day', min(day) OVER (), day) AS INTEGER) AS days_after_first,
+       CAST(date_diff('day', min(day) OVER (PARTITION BY country_code), day) AS INTEGER) AS days_after_country
+FROM r
+"""
+)
+
 POLICY_SUBNATIONAL_FEED_SQL = (
     "SELECT RegionCode AS regionId, date, " + ", ".join(POLICY_MEASURES)
     + " FROM (" + STAGE_POLICY_SQL + ") p WHERE Jurisdiction = 'STATE_TOTAL' "

@@ -212,6 +212,39 @@ def fact_daily_frame(
     )
 
 
+ROW_OUTCOMES = ("null_date", "outside_calendar", "unknown_region", "repeated_day", "kept")
+
+
+def row_outcomes_frame(feeds: dict[str, DataFrame], regions: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per feed and outcome: how many rows reach the daily fact, or why they don't, and their first and last day.
+
+    Rows are counted per region and day first, so what follows handles one
+    row for each, however often a feed repeats it.
+    """
+    days = [
+        feed.groupBy("regionId", "date").agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("feed"), "regionId", "date", "n")
+        for name, feed in feeds.items()
+    ]
+    known = regions.select(F.col("id").alias("regionId"), F.lit(True).alias("known")).distinct()
+    lost = (
+        F.when(F.col("date").isNull(), "null_date")
+        .when(~F.col("date").between(F.lit(start), F.lit(end)), "outside_calendar")
+        .when(F.col("known").isNull(), "unknown_region")
+    )
+    marked = reduce(DataFrame.unionByName, days).join(known, "regionId", "left").withColumn("lost", lost)
+    one = F.when(F.col("lost").isNull(), F.lit(1)).otherwise(F.col("n")).cast("bigint")
+    counted = F.array(
+        F.struct(F.coalesce("lost", F.lit("kept")).alias("outcome"), one.alias("rows")),
+        F.struct(F.lit("repeated_day").alias("outcome"), (F.col("n") - one).alias("rows")),
+    )
+    found = marked.select("feed", "date", F.explode(counted).alias("c")).select("feed", "c.outcome", "c.rows", "date").where("rows > 0")
+    pairs = [(name, outcome, 0, None) for name in feeds for outcome in ROW_OUTCOMES]
+    every = regions.sparkSession.createDataFrame(pairs, "feed string, outcome string, rows bigint, date date")
+    return found.unionByName(every).groupBy("feed", "outcome").agg(
+        F.sum("rows").alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
+
+
 # --------------------------------------------------------------------------- lazy builds from raw inputs
 
 
@@ -466,6 +499,13 @@ def feed_news(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse(spark, raw_dir).feed_news
 
 
+def feed_row_outcomes(spark: SparkSession, raw_dir: str, end: dt.date | None = None) -> DataFrame:
+    """How many rows of each feed reach the daily fact, and why the others don't."""
+    wh = Warehouse(spark, raw_dir, end=end)
+    feeds = {"cases": wh.feed_cases, "mobility": wh.feed_mobility, "policy": wh.feed_policy, "news": wh.feed_news}
+    return row_outcomes_frame(feeds, wh.dim_region, wh.start, wh.end)
+
+
 def fact_daily(spark: SparkSession, raw_dir: str, end: dt.date | None = None) -> DataFrame:
     """The dense daily fact of every region, composed from the raw tables."""
     return Warehouse(spark, raw_dir, end=end).fact_daily()
@@ -555,6 +595,37 @@ FROM g LEFT JOIN t ON g.country_code IS NOT DISTINCT FROM t.country_code AND g.d
 FEED_NEWS_SQL = NEWS_MEASURES_SQL.replace("{staged}", staging.STAGE_NEWS_SQL)
 
 
+FEED_ROW_OUTCOMES_SQL = (
+    "WITH rows AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS feed, regionId, date FROM ({sql})"
+        for name, sql in (
+            ("cases", FEED_CASES_SQL), ("mobility", FEED_MOBILITY_SQL), ("policy", FEED_POLICY_SQL), ("news", FEED_NEWS_SQL)
+        )
+    )
+    + f"""), sound AS (
+  SELECT *, CASE WHEN date IS NULL THEN 'null_date'
+                 WHEN date NOT BETWEEN DATE '{CALENDAR_START}' AND DATE '{SQL_CALENDAR_END}' THEN 'outside_calendar'
+                 WHEN regionId IS NULL OR regionId NOT IN (SELECT key FROM region_index) THEN 'unknown_region' END AS lost
+  FROM rows),
+marked AS (
+  SELECT feed, date, coalesce(lost, CASE WHEN row_number() OVER (PARTITION BY feed, regionId, date, lost) > 1
+                                         THEN 'repeated_day' ELSE 'kept' END) AS outcome FROM sound),
+pairs AS (
+  SELECT * FROM (SELECT unnest({list(FEEDS)}) AS feed), (SELECT unnest({list(ROW_OUTCOMES)}) AS outcome))
+SELECT p.feed, p.outcome, count(m.feed) AS rows, min(m.date) AS first_date, max(m.date) AS last_date
+FROM pairs p LEFT JOIN marked m ON p.feed = m.feed AND p.outcome = m.outcome GROUP BY p.feed, p.outcome
+"""
+)
+
+DIM_TIME_SQL = f"""
+SELECT CAST(d AS DATE) AS date, CAST(month(d) AS INTEGER) AS month, CAST(year(d) AS INTEGER) AS year,
+       CAST(day(d) AS INTEGER) AS dayofmonth, CAST(dayofyear(d) AS INTEGER) AS dayofyear,
+       CAST(weekofyear(d) AS INTEGER) AS weekofyear
+FROM generate_series(DATE '{CALENDAR_START}', DATE '{SQL_CALENDAR_END}', INTERVAL 1 DAY) AS s(d)
+"""
+
+
 def _one_version_sql(feed_sql: str, measures: list[str]) -> str:
     order = ", ".join(f"{m} DESC NULLS LAST" for m in measures)
     return (

@@ -58,6 +58,10 @@ CASES = [
     (analysis.policy_change_events, analysis.POLICY_CHANGE_EVENTS_SQL),
     (analysis.policy_subnational_feed, analysis.POLICY_SUBNATIONAL_FEED_SQL),
     (analysis.search_group_daily, analysis.SEARCH_GROUP_DAILY_SQL),
+    (analysis.policy_effect_on_cases, analysis.POLICY_EFFECT_ON_CASES_SQL),
+    (analysis.outbreak_timeline, analysis.OUTBREAK_TIMELINE_SQL),
+    (warehouse.feed_row_outcomes, warehouse.FEED_ROW_OUTCOMES_SQL),
+    (warehouse.dim_time, warehouse.DIM_TIME_SQL),
     (analysis.search_peak_weeks, analysis.SEARCH_PEAK_WEEKS_SQL),
     (news.news_state_feed, news.NEWS_STATE_FEED_SQL),
     (analysis.search_top_symptoms, analysis.SEARCH_TOP_SYMPTOMS_SQL),
