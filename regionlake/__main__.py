@@ -1,7 +1,8 @@
-"""Command line: ``python -m regionlake run-all|staging|warehouse|query``.
+"""Command line: ``python -m regionlake run-all|staging|warehouse|files|query``.
 
 ``run-all`` stages a raw folder and builds the warehouse, failing after the
-reports are written when any check failed.  ``query`` runs one job by name
+reports are written when any check failed.  ``files`` stages the publishers'
+delimited files instead of Parquet tables.  ``query`` runs one job by name
 and prints its first rows.
 """
 
@@ -39,6 +40,11 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--raw", required=True)
         p.add_argument("--out", required=True)
         p.add_argument("--end", type=dt.date.fromisoformat, help="last calendar day, yyyy-mm-dd; by default the end of the last reported month")
+    f = sub.add_parser("files", help="stage the publishers' CSV and tab-separated files")
+    f.add_argument("--raw", required=True)
+    f.add_argument("--out", required=True)
+    f.add_argument("--news-days", nargs="+", metavar="yyyymmdd", help="daily news files to load; all by default")
+    f.add_argument("--strict-dates", action="store_true", help="stop at an invalid news or policy date")
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("--raw", required=True)
@@ -49,6 +55,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "query":
         job(args.name)(spark, args.raw).show(args.show, truncate=False)
         return
+    if args.command == "files":
+        staging.stage_files(spark, args.raw, f"{args.out}/staged", args.news_days, args.strict_dates).show(1000, truncate=False)
+        return
     reports = []
     if args.command in ("run-all", "staging"):
         reports.append(staging.run_staging_pipeline(spark, args.raw, f"{args.out}/staged", enforce_checks=False))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from regionlake.schemas import (
     SEARCH_PREFIX,
 )
 from regionlake.session import new_work_dir
+from regionlake.sources.publisher import PublisherFiles
 from regionlake.sources.sinks import read_table, write_table
 from regionlake.sources.tables import RawTables
 
@@ -155,9 +158,9 @@ def news_frame(news: DataFrame, crosswalk_clean: DataFrame, lenient: bool = True
     return placed.select(*(NEWS_LOAD_COLUMNS if load_day else NEWS_STAGED_COLUMNS))
 
 
-def policy_frame(policy: DataFrame, index: DataFrame) -> DataFrame:
+def policy_frame(policy: DataFrame, index: DataFrame, lenient: bool = True) -> DataFrame:
     """Staged policy: dates parsed, ordinals narrowed, alpha-3 mapped to alpha-2."""
-    typed = with_year_month(policy.withColumn("date", parse_date("date", "yyyyMMdd")))
+    typed = with_year_month(policy.withColumn("date", parse_date("date", "yyyyMMdd", lenient=lenient)))
     typed = narrow_columns(typed, POLICY_ORDINALS)
     coded = translate_codes(
         typed, index, "CountryCode", "iso_3166_1_alpha_3", "iso_3166_1_alpha_2", "country_code"
@@ -221,9 +224,9 @@ def write_news(raw: RawTables, out_dir: str, lenient: bool = True) -> StagedTabl
     return _count_check("news", path, raw.news_events, n)
 
 
-def write_policy(raw: RawTables, out_dir: str) -> StagedTable:
+def write_policy(raw: RawTables, out_dir: str, lenient: bool = True) -> StagedTable:
     path = f"{out_dir}/policy"
-    n = write_table(policy_frame(raw.policy_responses, raw.region_index), path, "country_code")
+    n = write_table(policy_frame(raw.policy_responses, raw.region_index, lenient), path, "country_code")
     return _count_check("policy", path, raw.policy_responses, n)
 
 
@@ -371,6 +374,42 @@ def validate_staging(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     return run_staging_pipeline(spark, raw_dir, _out(spark, out_dir), enforce_checks=False)
 
 
+def staged_summary(spark: SparkSession, staged_dir: str) -> DataFrame:
+    """Per staged table and country: rows, values that aren't NULL, and the first and last date."""
+    parts = []
+    for name in STAGED_TABLES:
+        filled = reduce(add, [F.col(c).isNotNull().cast("bigint") for c in _COLUMNS[name]])
+        per_country = read_staged(spark, staged_dir, name).groupBy("country_code").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(filled).alias("filled_cells"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+        parts.append(per_country.select(F.lit(name).alias("table"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stage_files(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    news_days: list[str] | None = None,
+    strict_dates: bool = False,
+) -> DataFrame:
+    """Stage all inputs from the publishers' files and report what was loaded per table and country.
+
+    ``news_days`` chooses daily news files, all by default.  With
+    ``strict_dates`` an invalid news or policy date stops the run; otherwise it
+    becomes NULL.
+    """
+    out = _out(spark, out_dir)
+    raw = PublisherFiles(spark, folder, news_days)
+    for name in STAGED_TABLES:
+        dates = {"lenient": not strict_dates} if name in ("news", "policy") else {}
+        _WRITERS[name](raw, out, **dates)
+    return staged_summary(spark, out)
+
+
 def stage_news_days(
     spark: SparkSession, raw_dir: str, days: list[str] | None = None, out_dir: str | None = None
 ) -> DataFrame:
