@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from regionlake.llm import bpe, jaccard_join, line_dedup, mixing, quality, queries
 from regionlake.llm.tables import written
 
+SHINGLE_WORDS, LIKENESS_PERCENT = 5, 80
 TARGET_WEIGHTS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
 
 
@@ -31,7 +32,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near copies, keep the document with the smallest id; rows without an id stay."""
-    classes = written(jaccard_join.near_duplicates(docs), "classes")
+    classes = written(jaccard_join.near_duplicates(docs, words=SHINGLE_WORDS, percent=LIKENESS_PERCENT), "classes")
     kept = docs.join(classes.filter("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
     if not classes.groupBy("doc_id").count().filter("count > 1").isEmpty():
         kept = kept.dropDuplicates(["doc_id", "text"])

@@ -2,12 +2,13 @@
 
 Texts with the same set of shingles are one node.  Nodes that could be similar
 are brought together by banded minimum hashes: at similarity 0.85, two texts
-have a common band but for one case in 10**14, whatever else they share.  The
-nodes that bands connect form a block of the document by n-gram incidence
-matrix, and rows of the product of that block with its transpose give exact
-overlap counts.  A row is multiplied only with documents whose size lets them
-reach the similarity, and only until all of its block's documents have their
-class, so a group of copies is never expanded into all its pairs.
+have a common band but for one case in 10**14, and at 0.8 but for two in 10**10,
+whatever else they share.  The nodes that bands connect form a block of the
+document by n-gram incidence matrix, and rows of the product of that block with
+its transpose give exact overlap counts.  A row is multiplied only with
+documents whose size lets them reach the similarity, and only until all of its
+block's documents have their class, so a group of copies is never expanded into
+all its pairs.
 
 A block with more than ``CELL_SHINGLES`` shingles is dealt into parts, and every
 pair of parts is multiplied on its own, so no task holds more than two parts.
