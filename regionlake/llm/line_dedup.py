@@ -1,16 +1,16 @@
 """Line deduplication by pairwise alignment.
 
-A passage counts from ``least_words`` words on.  From each line on, the shortest
-run of whole lines with so many words is a seed, so any two documents with a
-common passage have a common seed; runs that long are rare but in copies.  A
-document is aligned only with the first document that holds each of its seeds,
-never with all, so a seed that a third of all documents share costs each of them
-one alignment.
+A passage counts from ``least_words`` words on, and so does any that has a line
+of ``line_words`` words.  The shortest such runs of whole lines that start or end
+with a line are its seeds, so any two documents with a common passage have a
+common seed for each of its lines.  A document is aligned only with the first
+document that holds each of its seeds, never with all, so a seed that a third of
+all documents share costs each of them one alignment.
 
 The alignment is a patience diff: lines that occur once on either side, in their
 longest common order, are its fixed points, and equal neighbours extend them.
 Where no such line exists, the rarest common lines take their place.  Common
-blocks of ``least_words`` words or more go from the later document.
+passages go from the later document.
 
 Documents follow each other by id; rows with the same id are not compared.  Lines
 end at a line feed; blank lines count for nothing and go with the block around
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from regionlake.llm.tables import written
 from regionlake.llm.textarrays import MULTIPLIER, byte_blocks, mix, powers, span_hashes, word_spans
 
-LEAST_WORDS = 30
+LEAST_WORDS, LINE_WORDS = 30, 10
 
 
 def text_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -53,14 +53,21 @@ def text_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield hashes[low:high], counts[low:high]
 
 
-def seeds(lines: np.ndarray, words: np.ndarray, least_words: int) -> np.ndarray:
-    """Hashes of the shortest runs of lines with enough words, one for each line that such a run starts at."""
-    up, down = powers(len(lines) + 1)
-    sums = np.concatenate(([0], np.cumsum(words)))
-    ends = np.searchsorted(sums, sums[:-1] + least_words)
-    starts = np.flatnonzero(ends <= len(lines))
-    chained = np.concatenate((np.zeros(1, np.uint64), np.cumsum(lines * up[: len(lines)], dtype=np.uint64)))
-    return np.unique(mix((chained[ends[starts]] - chained[starts]) * down[starts]))
+def seeds(lines: np.ndarray, words: np.ndarray, least_words: int, line_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the shortest passages that start or end with each line."""
+    count = len(lines)
+    up, down = powers(count + 1)
+    place = np.arange(count)
+    sums = np.concatenate(([0], np.cumsum(words, dtype=np.int64)))
+    following = np.minimum.accumulate(np.where(words >= line_words, place, count)[::-1])[::-1]
+    previous = np.maximum.accumulate(np.where(words >= line_words, place, -1))
+    ends = np.minimum(np.searchsorted(sums, sums[:-1] + least_words), following + 1)
+    starts = np.maximum(np.searchsorted(sums, sums[1:] - least_words, side="right") - 1, previous)
+    onward, back = ends <= count, starts >= 0
+    both = np.unique(np.concatenate((place[onward] * (count + 1) + ends[onward], starts[back] * (count + 1) + place[back] + 1)))
+    starts, ends = both // (count + 1), both % (count + 1)
+    chained = np.concatenate((np.zeros(1, np.uint64), np.cumsum(lines * up[:count], dtype=np.uint64)))
+    return starts, ends, mix((chained[ends] - chained[starts]) * down[starts])
 
 
 def whole_hash(lines: np.ndarray) -> int:
@@ -119,8 +126,8 @@ def align(one: list[int], two: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def common_blocks(one: list[int], two: list[int], words: list[int], least_words: int) -> list[tuple[int, int]]:
-    """Runs of lines of ``two``, as (first, end), that are aligned with a run of ``one`` and have enough words."""
+def common_blocks(one: list[int], two: list[int], words: list[int], least_words: int, line_words: int) -> list[tuple[int, int]]:
+    """Runs of lines of ``two``, as (first, end), that are aligned with a run of ``one`` and count as a passage."""
     blocks: list[list[int]] = []
     before = None
     for i, j in align(one, two):
@@ -129,16 +136,16 @@ def common_blocks(one: list[int], two: list[int], words: list[int], least_words:
         else:
             blocks.append([j, j + 1])
         before = (i, j)
-    return [(low, high) for low, high in blocks if sum(words[low:high]) >= least_words]
+    return [(low, high) for low, high in blocks if sum(words[low:high]) >= least_words or max(words[low:high]) >= line_words]
 
 
-def repeated_blocks(frame: DataFrame, key: str, text: str, least_words: int) -> DataFrame:
+def repeated_blocks(frame: DataFrame, key: str, text: str, least_words: int, line_words: int) -> DataFrame:
     """``doc_id`` and ``blocks``: the runs of lines that an earlier document has too, with the hash of the text's lines."""
     kind = frame.schema[key].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(x.view(np.int64), n, whole_hash(x), seeds(x, n, least_words).view(np.int64)) for x, n in text_lines(batch.column(1))]
+            rows = [(x.view(np.int64), n, whole_hash(x), np.unique(seeds(x, n, least_words, line_words)[2]).view(np.int64)) for x, n in text_lines(batch.column(1))]
             columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64(), pa.list_(pa.int64())))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "lines", "words", "whole", "seeds"])
 
@@ -157,7 +164,7 @@ def repeated_blocks(frame: DataFrame, key: str, text: str, least_words: int) ->
         for batch in batches:
             ids, wholes, lows, highs = [], [], [], []
             for row, one, two, words in zip(range(batch.num_rows), batch.column(2), batch.column(3), batch.column(4), strict=True):
-                for low, high in common_blocks(one.as_py(), two.as_py(), words.as_py(), least_words):
+                for low, high in common_blocks(one.as_py(), two.as_py(), words.as_py(), least_words, line_words):
                     ids.append(row)
                     lows.append(low)
                     highs.append(high)
@@ -193,9 +200,9 @@ def without_blocks(texts: pa.Array, blocks: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int32())], ["text", "removed_lines"])
 
 
-def drop_repeated_blocks(frame: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+def drop_repeated_blocks(frame: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS, line_words: int = LINE_WORDS) -> DataFrame:
     """``frame`` with the passages of earlier documents cut from ``text``, and the number of lines cut in ``removed_lines``."""
-    blocks = repeated_blocks(frame, key, text, least_words).select(F.col("doc_id").alias("_of"), F.col("blocks").alias("_blocks"))
+    blocks = repeated_blocks(frame, key, text, least_words, line_words).select(F.col("doc_id").alias("_of"), F.col("blocks").alias("_blocks"))
     without = F.arrow_udf(without_blocks, "struct<text: string, removed_lines: int>")
     joined = frame.join(blocks, F.col(key) == F.col("_of"), "left")
     cut = F.when(F.col("_blocks").isNotNull(), without(F.col(text), F.col("_blocks")))

@@ -76,6 +76,13 @@ def test_lines_of_earlier_documents_go(documents, rows, nothing):
     assert line_dedup.drop_repeated_blocks(nothing).count() == 0
 
 
+def test_a_single_line_of_an_earlier_document_goes(spark):
+    line, short = prose(50, 10), prose(51, 9)
+    texts = ["\n".join((prose(60 + k, 40), line, prose(70 + k, 9), short, prose(80 + k, 40))) for k in range(3)]
+    found = line_dedup.drop_repeated_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(tuple(row) for row in found) == [(0, texts[0], 0), *((k, texts[k].replace(line + "\n", ""), 1) for k in (1, 2))]
+
+
 def test_alignment_keeps_order_and_finds_moved_edges():
     assert line_dedup.align([1, 2, 3, 4, 5], [1, 9, 3, 4, 8, 5]) == [(0, 0), (2, 2), (3, 3), (4, 5)]
     assert line_dedup.align([7, 7, 1, 7], [2, 7, 7, 3]) == [(0, 1), (1, 2)]
