@@ -10,7 +10,10 @@ all documents share costs each of them one alignment.
 The alignment is a patience diff: lines that occur once on either side, in their
 longest common order, are its fixed points, and equal neighbours extend them.
 Where no such line exists, the rarest common lines take their place.  Common
-passages go from the later document.
+passages go from the later document.  An alignment keeps one common order, so
+what is left of the later document's seeds is aligned again until none is common:
+passages in another order go too, and a passage that is aligned once goes wherever
+the later document repeats it.
 
 Documents follow each other by id; rows with the same id are not compared.  Lines
 end at a line feed; blank lines count for nothing and go with the block around
@@ -126,17 +129,39 @@ def align(one: list[int], two: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def common_blocks(one: list[int], two: list[int], words: list[int], least_words: int, line_words: int) -> list[tuple[int, int]]:
-    """Runs of lines of ``two``, as (first, end), that are aligned with a run of ``one`` and count as a passage."""
-    blocks: list[list[int]] = []
-    before = None
-    for i, j in align(one, two):
-        if before == (i - 1, j - 1):
-            blocks[-1][1] = j + 1
-        else:
-            blocks.append([j, j + 1])
-        before = (i, j)
-    return [(low, high) for low, high in blocks if sum(words[low:high]) >= least_words or max(words[low:high]) >= line_words]
+def inside(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` lines lie in one of the runs."""
+    return np.cumsum(np.bincount(starts, minlength=count + 1) - np.bincount(ends, minlength=count + 1))[:count] > 0
+
+
+def common_blocks(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray], least_words: int, line_words: int) -> list[tuple[int, int]]:
+    """Runs of lines of ``two``, as (first, end), that lie in passages of ``one``; both are hashes and numbers of words of lines."""
+    count = len(two[0])
+    starts, ends, marks = seeds(*two, least_words, line_words)
+    first_starts, first_ends, first_marks = seeds(*one, least_words, line_words)
+    shared, first_shared = np.isin(marks, first_marks), np.isin(first_marks, marks)
+    starts, ends, marks = starts[shared], ends[shared], marks[shared]
+    # lines outside common seeds only get in the way
+    places = np.flatnonzero(inside(first_starts[first_shared], first_ends[first_shared], len(one[0])))
+    earlier = one[0][places].tolist()
+    gone = np.zeros(count, dtype=bool)
+    while len(starts):
+        waiting = np.flatnonzero(inside(starts, ends, count))
+        pairs = np.array(align(earlier, two[0][waiting].tolist()), dtype=np.int64).reshape(-1, 2)
+        pairs = np.stack((places[pairs[:, 0]], waiting[pairs[:, 1]]), axis=1)
+        last = np.append(np.flatnonzero((np.diff(pairs, axis=0) != 1).any(axis=1)), len(pairs) - 1)
+        reach = np.zeros(count, dtype=np.int64)
+        reach[pairs[:, 1]] = pairs[last[np.searchsorted(last, np.arange(len(pairs)))], 1] + 1
+        found = np.isin(marks, marks[reach[starts] >= ends])
+        if not found.any():
+            # lines that occur elsewhere too can break up every seed; these are common all the same
+            found[:] = True
+        gone |= inside(starts[found], ends[found], count)
+        kept = np.concatenate(([0], np.cumsum(~gone)))
+        left = kept[ends] > kept[starts]
+        starts, ends, marks = starts[left], ends[left], marks[left]
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0]))))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
 
 
 def repeated_blocks(frame: DataFrame, key: str, text: str, least_words: int, line_words: int) -> DataFrame:
@@ -157,14 +182,15 @@ def repeated_blocks(frame: DataFrame, key: str, text: str, least_words: int, lin
     pairs = held.join(first, "seed").filter(F.col("first.doc_id") < F.col("doc_id"))
     pairs = pairs.select("doc_id", "whole", F.col("first.doc_id").alias("first_id"), F.col("first.whole").alias("first_whole")).distinct()
     texts = signed.dropDuplicates(["doc_id", "whole"]).select("doc_id", "whole", "lines", "words")
-    earlier = texts.select(F.col("doc_id").alias("first_id"), F.col("whole").alias("first_whole"), F.col("lines").alias("first_lines"))
-    both = pairs.join(earlier, ["first_id", "first_whole"]).join(texts, ["doc_id", "whole"]).select("doc_id", "whole", "first_lines", "lines", "words")
+    earlier = texts.select(F.col("doc_id").alias("first_id"), F.col("whole").alias("first_whole"), F.col("lines").alias("first_lines"), F.col("words").alias("first_words"))
+    both = pairs.join(earlier, ["first_id", "first_whole"]).join(texts, ["doc_id", "whole"]).select("doc_id", "whole", "first_lines", "first_words", "lines", "words")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, wholes, lows, highs = [], [], [], []
-            for row, one, two, words in zip(range(batch.num_rows), batch.column(2), batch.column(3), batch.column(4), strict=True):
-                for low, high in common_blocks(one.as_py(), two.as_py(), words.as_py(), least_words, line_words):
+            for row, *columns in zip(range(batch.num_rows), *batch.columns[2:], strict=True):
+                first_lines, first_words, lines, words = (x.values.to_numpy() for x in columns)
+                for low, high in common_blocks((first_lines.view(np.uint64), first_words), (lines.view(np.uint64), words), least_words, line_words):
                     ids.append(row)
                     lows.append(low)
                     highs.append(high)

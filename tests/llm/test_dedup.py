@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from regionlake.llm import exact_dedup, jaccard_join, line_dedup, suffix_dedup
@@ -83,6 +84,39 @@ def test_a_single_line_of_an_earlier_document_goes(spark):
     assert sorted(tuple(row) for row in found) == [(0, texts[0], 0), *((k, texts[k].replace(line + "\n", ""), 1) for k in (1, 2))]
 
 
+def common_lines(one: list[int], two: list[int], words: dict[int, int]) -> set[int]:
+    """Places in ``two`` that lie in passages of ``one``, by trying all runs."""
+    runs = {tuple(one[a:b]) for a in range(len(one)) for b in range(a + 1, len(one) + 1)}
+    out: set[int] = set()
+    for a in range(len(two)):
+        for b in range(a + 1, len(two) + 1):
+            sizes = [words[x] for x in two[a:b]]
+            if tuple(two[a:b]) in runs and (sum(sizes) >= 30 or max(sizes) >= 10):
+                out.update(range(a, b))
+    return out
+
+
+def blocks(one: list[int], two: list[int], words: dict[int, int]) -> set[int]:
+    sides = [(np.array(x, dtype=np.uint64), np.array([words[line] for line in x], dtype=np.int32)) for x in (one, two)]
+    return {k for low, high in line_dedup.common_blocks(*sides, 30, 10) for k in range(low, high)}
+
+
+def test_swapped_and_doubled_passages_go():
+    words = dict.fromkeys(range(1, 9), 4) | {20: 40, 30: 40}
+    assert blocks([20, 1, 30], [30, 2, 20, 3, 20], words) == {0, 2, 4}
+    # two short common lines come in another order than the long passage
+    assert blocks([20, 1, 2, 3, 4], [2, 3, 5, 20, 6], words) == {3}
+
+
+def test_common_passages_match_all_runs():
+    draw = random.Random(2)
+    for _ in range(1500):
+        words = {line: draw.choice([1, 4, 8, 9, 9, 9, 12]) for line in range(1, 9)}
+        pieces = [draw.choices(range(1, 9), k=draw.randint(1, 6)) for _ in range(4)]
+        one, two = ([line for piece in draw.choices(pieces, k=draw.randint(1, 4)) for line in piece] for _ in range(2))
+        assert blocks(one, two, words) == common_lines(one, two, words)
+
+
 def test_alignment_keeps_order_and_finds_moved_edges():
     assert line_dedup.align([1, 2, 3, 4, 5], [1, 9, 3, 4, 8, 5]) == [(0, 0), (2, 2), (3, 3), (4, 5)]
     assert line_dedup.align([7, 7, 1, 7], [2, 7, 7, 3]) == [(0, 1), (1, 2)]
