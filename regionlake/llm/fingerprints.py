@@ -12,9 +12,13 @@ The lexicon is broadcast.  A text has some hundreds of distinct terms, and each
 term of the lexicon is in ``LEAST_SHARE`` of all texts at least, so there are at
 most (mean distinct terms / LEAST_SHARE) of them, however many texts there are.
 
-Defined results: a null text counts as empty; texts without a term of the
-lexicon have the empty fingerprint, are alike by 1 with each other and by 0
-with all others; equal texts have equal fingerprints.
+A text that has terms, but none of the lexicon, gets a hash of all its distinct
+terms instead, in ``WHOLE_PARTS`` entries that no lexicon has.  So it is like
+texts with the same terms only.
+
+Defined results: a null text counts as empty; texts without any term have the
+empty fingerprint, are alike by 1 with each other and by 0 with all others; equal
+texts have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from regionlake.llm.tables import written
 
 LEAST_SHARE, MOST_SHARE = 0.005, 0.2
 SUBSETS = 128
+WHOLE_PARTS = 3
 NOT_TERMS = r"[\s\p{Punct}]+"
 
 
@@ -46,6 +51,12 @@ def lexicon(frame: DataFrame, text: str = "text", least: float = LEAST_SHARE, mo
     return inside.select("term", subset.alias("subset"), F.xxhash64("term").alias("mark"))
 
 
+def whole_entries(mark: Column) -> Column:
+    """The 64 bits of a hash of all terms as entries, 24 bits in each; their numbers of lexicons are negative."""
+    shifts = [(k, min(24 * (k - 1), 40)) for k in range(WHOLE_PARTS, 0, -1)]
+    return F.array(*[F.lit(-k << 24).bitwiseOR(F.shiftrightunsigned(mark, shift).bitwiseAND(F.lit(0xFFFFFF)).cast("int")) for k, shift in shifts])
+
+
 def fingerprints(frame: DataFrame, words: DataFrame, columns: list[str], key: str) -> DataFrame:
     """A fingerprint (array of int) in place of each text column of ``columns``; other columns stay.
 
@@ -55,12 +66,14 @@ def fingerprints(frame: DataFrame, words: DataFrame, columns: list[str], key: st
     others = [x for x in frame.columns if x not in columns]
     numbered = frame.select(F.struct(*others).alias("rest"), *columns, F.col(key).alias("of"), F.monotonically_increasing_id().alias("row"))
     each = numbered.select("of", "row", "rest", F.posexplode(F.array(*[terms(F.col(x)) for x in columns])).alias("which", "terms"))
-    single = each.select("of", "row", "which", "rest", F.explode("terms").alias("term"))
-    # the rest travels with the empty term only
+    whole = F.when(F.size("terms") > 1, F.xxhash64(F.sort_array("terms")))
+    single = each.select("of", "row", "which", "rest", whole.alias("whole"), F.explode("terms").alias("term"))
+    # the rest and the hash of all terms travel with the empty term only
     rest = F.when((F.col("term") == "") & (F.col("which") == 0), F.to_json("rest"))
     marks = (
         single.withColumn("rest", rest)
         .join(F.broadcast(words), "term")
+        .withColumn("mark", F.when(F.col("subset") < 0, F.col("whole")).otherwise(F.col("mark")))
         .groupBy("of", "row", "which", "subset", "rest")
         .agg(F.bit_xor("mark").alias("mark"))
     )
@@ -68,9 +81,11 @@ def fingerprints(frame: DataFrame, words: DataFrame, columns: list[str], key: st
     lists = marks.groupBy("of", "row").agg(
         F.max("rest").alias("rest"),
         *[F.sort_array(F.collect_list(F.when((F.col("which") == k) & (F.col("subset") >= 0), entry))).alias(x) for k, x in enumerate(columns)],
+        *[F.max(F.when((F.col("which") == k) & (F.col("subset") < 0), F.col("mark"))).alias(f"whole {k}") for k in range(len(columns))],
     )
+    found = [F.when((F.size(x) == 0) & F.col(f"whole {k}").isNotNull(), whole_entries(F.col(f"whole {k}"))).otherwise(F.col(x)).alias(x) for k, x in enumerate(columns)]
     schema = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in frame.schema if x.name in others)
-    return lists.select(F.from_json("rest", schema).alias("rest"), *columns).select("rest.*", *columns)
+    return lists.select(F.from_json("rest", schema).alias("rest"), *found).select("rest.*", *columns)
 
 
 def likeness(one: Column, other: Column) -> Column:

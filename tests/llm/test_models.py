@@ -110,6 +110,17 @@ def test_fingerprints_follow_the_terms(spark):
     assert [x[0] for x in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()] == [1 / 3, 1.0, 0.0]
 
 
+def test_texts_without_a_term_of_the_lexicon_are_like_their_copies_only(spark):
+    texts = [sentence("aa", k % 20, 60) for k in range(40)] + ["one two", "Two, one two", "three four", None, "!"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = fingerprints.lexicon(frame, least=0.1, most=0.5)
+    found = fingerprints.fingerprints(frame, words, ["text"], "doc_id").filter("doc_id in (0, 40, 41, 42, 43, 44)")
+    pairs = found.alias("a").join(found.alias("b"), F.col("a.doc_id") < F.col("b.doc_id"))
+    likeness = pairs.select("a.doc_id", "b.doc_id", fingerprints.likeness(F.col("a.text"), F.col("b.text"))).collect()
+    assert {tuple(x)[:2] for x in likeness if x[2] == 1} == {(40, 41), (43, 44)}
+    assert {x[2] for x in likeness} == {0, 1}
+
+
 def test_successors_wrap_around(spark):
     ids = spark.createDataFrame([(x,) for x in [5, 1, 9, 9, -3]], "doc_id long")
     assert {tuple(x) for x in fingerprints.successors(ids).collect()} == {(-3, 1), (1, 5), (5, 9), (9, -3)}
