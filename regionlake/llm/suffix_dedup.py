@@ -10,6 +10,9 @@ occur twice matter.
 * Where surroundings differ, as at the ends of a common passage, one of each
   kind goes to a shard chosen by the anchor, and a run-length compressed index
   of the shard (``run_index``) shows the exact matches.
+* An anchor with more than ``ANCHOR_PARTS`` different surroundings, such as a
+  common phrase, would outgrow its shard.  There, every string of ``LENGTH``
+  bytes in the surroundings is hashed, and an aggregate finds those that repeat.
 
 A document is known by a 64-bit hash of its id and text.  Defined results: null
 counts as empty; texts under ``LENGTH`` bytes stay whole; rows that repeat both id
@@ -33,6 +36,7 @@ LENGTH = 200
 ANCHOR = 32
 MARGIN = LENGTH - ANCHOR
 SHARD_PARTS = 10_000
+ANCHOR_PARTS = 2_000
 
 
 def sliding(values: np.ndarray, width: int, best: np.ufunc, worst: int) -> np.ndarray:
@@ -113,6 +117,29 @@ def match_shard(shard: pa.Table) -> pa.Table:
     return pa.table({"doc": pa.array(documents, pa.int64()), "low": pa.array(low, pa.int32()), "high": pa.array(high, pa.int32())})
 
 
+def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Start and hash of every string of ``LENGTH`` bytes in the surroundings that start at ``starts``."""
+    for batch in batches:
+        for doc, text, starts in zip(*(batch.column(x) for x in ("doc", "bytes", "starts")), strict=True):
+            values = byte_values(False)[np.frombuffer(text.as_py(), dtype=np.uint8)]
+            up, down = powers(len(values) + 1)
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)], dtype=np.uint64)))
+            at = np.unique(starts.values.to_numpy()[:, None] + np.arange(MARGIN + 1))
+            at = at[at + LENGTH <= len(values)]
+            hashes = mix((sums[at + LENGTH] - sums[at]) * down[at]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), doc.as_py())), pa.array(at.astype(np.int32)), pa.array(hashes)], ["doc", "start", "window"])
+
+
+def repeated_windows(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc``, ``low`` and ``high`` of the strings that repeat in the surroundings at ``places`` (``doc``, ``start``)."""
+    starts = places.groupBy("doc").agg(F.collect_set("start").alias("starts"))
+    windows = written(texts.join(starts, "doc").select("doc", "bytes", "starts").mapInArrow(list_windows, "doc long, start int, window long"), "windows")
+    origin = F.xxhash64("doc", "start")
+    twice = windows.groupBy("window").agg(F.min(origin).alias("one"), F.max(origin).alias("other"))
+    twice = written(twice.filter("one != other").select("window"), "repeated-windows")
+    return windows.join(twice, "window").select("doc", F.col("start").alias("low"), (F.col("start") + LENGTH).alias("high"))
+
+
 def repeated_stretches(texts: DataFrame) -> DataFrame:
     """``doc`` and ``stretches``, start and end of what repeats; ``texts`` has ``doc`` and ``bytes`` among its columns."""
     listed = written(texts.select("doc", F.col("bytes").cast("string").alias("text")).mapInArrow(list_anchors, "doc long, anchor long, around long, start int"), "anchors")
@@ -122,20 +149,21 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     twice = written(twice.filter("one != other").select("anchor"), "repeated-anchors")
     shared = written(listed.join(twice, "anchor").withColumn("origin", origin), "shared-anchors")
     kinds = written(shared.groupBy("anchor", "around").agg(F.min("origin").alias("one"), F.max("origin").alias("other")), "kinds")
-    mixed = written(kinds.groupBy("anchor").agg((F.min("around") != F.max("around")).alias("mixed")), "mixed-anchors")
+    mixed = written(kinds.groupBy("anchor").agg((F.min("around") != F.max("around")).alias("mixed"), (F.count("*") > ANCHOR_PARTS).alias("common")), "mixed-anchors")
     kinds = written(kinds.join(mixed, "anchor"), "marked-kinds")
     known = shared.join(kinds, ["anchor", "around"])
-    known = written(known.select("doc", "anchor", "start", "origin", "one", "other", "mixed"), "surroundings")
+    known = written(known.select("doc", "anchor", "start", "origin", "one", "other", "mixed", "common"), "surroundings")
     end = F.col("start") + MARGIN + LENGTH
     whole = known.filter("one != other").select("doc", F.col("start").alias("low"), end.alias("high"))
     first = known.filter("mixed and origin = one")
-    shards = max(1, -(-first.count() // SHARD_PARTS))
-    places = first.select("doc", F.struct(F.pmod("anchor", F.lit(shards)).cast("int").alias("shard"), "start").alias("place"))
+    rare = first.filter("not common")
+    shards = max(1, -(-rare.count() // SHARD_PARTS))
+    places = rare.select("doc", F.struct(F.pmod("anchor", F.lit(shards)).cast("int").alias("shard"), "start").alias("place"))
     places = places.groupBy("doc").agg(F.collect_set("place").alias("places"))
     parts = texts.join(places, "doc").mapInArrow(cut_parts, "shard int, doc long, start int, part binary")
     matched = parts.groupBy("shard").applyInArrow(match_shard, "doc long, low int, high int")
     again = texts.groupBy("doc").count().filter("count > 1").select("doc", F.lit(0).alias("low"), F.lit(2**31 - 1).alias("high"))
-    stretches = whole.unionByName(matched).unionByName(again)
+    stretches = whole.unionByName(matched).unionByName(repeated_windows(texts, first.filter("common"))).unionByName(again)
     return stretches.groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("stretches"))
 
 

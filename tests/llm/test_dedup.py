@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from regionlake.llm import exact_dedup, jaccard_join, line_dedup, suffix_dedup
 from regionlake.llm.run_index import long_matches
@@ -155,3 +156,23 @@ def test_long_repeats_match_brute_force(documents, rows, nothing):
     found = suffix_dedup.without_repeats(documents).collect()
     assert as_set((x.doc_id, x.n_bytes, hashlib.sha256(x.kept).hexdigest(), x.n_spans) for x in found) == as_set(expected)
     assert suffix_dedup.without_repeats(nothing).count() == 0
+
+
+def test_a_common_phrase_in_many_surroundings_is_not_indexed_at_once(spark, monkeypatch):
+    # of 36, 150 and 230 bytes: the last one is long enough to go, and some texts share what follows it
+    phrases = [prose(40 + k, 80)[:size] for k, size in enumerate((36, 150, 230))]
+    texts = [prose(100 + k, 50) + phrases[k % 3] + prose(200 + k // 6, 50) for k in range(36)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = [bytes(byte for byte, gone in zip(text.encode(), marks, strict=True) if not gone) for text, marks in zip(texts, covered([x.encode() for x in texts], 200), strict=True)]
+    sizes = spark.sparkContext.accumulator(0)
+    match_shard = suffix_dedup.match_shard
+
+    def counted(shard: pa.Table) -> pa.Table:
+        sizes.add(shard.num_rows)
+        return match_shard(shard)
+
+    monkeypatch.setattr(suffix_dedup, "match_shard", counted)
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_PARTS", 1)
+    found = suffix_dedup.without_repeats(frame).collect()
+    assert [bytes(row.kept) for row in sorted(found)] == expected
+    assert sizes.value == 0
