@@ -32,8 +32,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near copies, keep the document with the smallest id; rows without an id stay."""
-    classes = written(jaccard_join.near_duplicates(docs, words=SHINGLE_WORDS, percent=LIKENESS_PERCENT), "classes")
-    kept = docs.join(classes.filter("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    classes = written(jaccard_join.text_classes(docs, words=SHINGLE_WORDS, percent=LIKENESS_PERCENT), "classes")
+    copies = classes.filter("doc_id != component_id").select("doc_id", "node").distinct()
+    kept = docs.withColumn("node", jaccard_join.text_node(F.col("text"), SHINGLE_WORDS)).join(copies, ["doc_id", "node"], "left_anti")
     if not classes.groupBy("doc_id").count().filter("count > 1").isEmpty():
         kept = kept.dropDuplicates(["doc_id", "text"])
     return kept.select(*docs.columns)

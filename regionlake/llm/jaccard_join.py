@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionlake.llm.tables import written
@@ -118,11 +118,18 @@ def classes(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return found
 
 
-def near_duplicates(frame: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, percent: int = LIKENESS_PERCENT) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links lead to.
+def text_node(text: Column, words: int) -> Column:
+    """The ``node`` of a text: a hash of its set of shingles; null without words."""
 
-    Documents link when ``percent`` per cent of their joint shingles are common to both, or more.
-    """
+    @F.arrow_udf("long")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array([set_hash(x) if len(x) else None for x in shingle_sets(texts, words)], pa.int64())
+
+    return hashed(text)
+
+
+def text_classes(frame: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, percent: int = LIKENESS_PERCENT) -> DataFrame:
+    """As ``near_duplicates``, with the ``node`` that tells the texts of one id apart."""
     signed = written(signatures(frame, key, text, words), "signatures")
     nodes = signed.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
     banded = nodes.select("node", F.explode("keys").alias("band"))
@@ -158,4 +165,12 @@ def near_duplicates(frame: DataFrame, key: str = "doc_id", text: str = "text", w
     rows = signed.select("doc_id", "n_shingles", "node").join(joined.select("node", "component"), "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
     smallest = rows.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.join(smallest, "component", "left").select("doc_id", "n_shingles", "node", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def near_duplicates(frame: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, percent: int = LIKENESS_PERCENT) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links lead to.
+
+    Documents link when ``percent`` per cent of their joint shingles are common to both, or more.
+    """
+    return text_classes(frame, key, text, words, percent).select("doc_id", "n_shingles", "component_id")

@@ -19,3 +19,9 @@ def test_a_copy_with_four_fifths_of_the_shingles_goes(spark):
     docs = stage_input(spark, [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))])
     kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "")
     assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
+def test_a_text_stays_when_another_with_its_id_is_a_copy(spark):
+    docs = stage_input(spark, [(1, prose(1, 50)), (2, prose(1, 50)), (2, prose(2, 50)), (3, "")])
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == [(1, prose(1, 50)), (2, prose(2, 50)), (3, "")]
