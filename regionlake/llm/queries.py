@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regionlake.llm import (
     bpe,
+    collocations,
     exact_dedup,
     fingerprints,
     jaccard_join,
@@ -16,6 +17,7 @@ from regionlake.llm import (
     line_dedup,
     mixing,
     quality,
+    secrets,
     suffix_dedup,
     url_filter,
 )
@@ -146,3 +148,22 @@ def documents_without_long_repeats(spark: SparkSession, folder: str) -> DataFram
     """How much of every document is left without byte strings that occur elsewhere too."""
     cut = suffix_dedup.without_repeats(read(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.collocations(read(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each known form every document has, with a digest of their places, and all places."""
+    found = secrets.secret_spans(read(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = listed(F.filter("spans", lambda span: span["kind"].isin(*secrets.PATTERNS)))
+    return found.select("doc_id", *map(number, secrets.PATTERNS), F.sha2(base.cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
