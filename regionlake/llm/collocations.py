@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from regionlake.llm.tables import written
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 GROUP_SUFFIXES = 2_000_000
 # the list of words that are dealt out by whole suffixes never has more entries
 LONG_PREFIXES = 1_000_000
@@ -61,6 +61,16 @@ def word_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, words.indices.to_numpy(zero_copy_only=False).astype(np.int64), pieces
 
 
+def cut(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of texts of at most ``CHUNK_BYTES``; a longer text stands alone."""
+    ends = np.append(np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)), 0)
+    start = 0
+    while start < len(texts):
+        end = max(int(np.searchsorted(ends[:-1], ends[start - 1] + CHUNK_BYTES, side="right")), start + 1)
+        yield texts.slice(start, end - start)
+        start = end
+
+
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
     """The texts of each language in runs of about ``CHUNK_BYTES``."""
     waiting: dict[str, list[pa.Array]] = {}
@@ -68,13 +78,13 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
     for batch in batches:
         langs = batch.column("lang")
         for lang in langs.unique().to_pylist():
-            texts = batch.column("text").filter(pc.equal(langs, lang)).cast(pa.large_string())
-            waiting.setdefault(lang, []).append(texts)
-            size += texts.nbytes
-        if size >= CHUNK_BYTES:
-            yield from ((lang, pa.concat_arrays(texts)) for lang, texts in waiting.items())
-            waiting, size = {}, 0
-    yield from ((lang, pa.concat_arrays(texts)) for lang, texts in waiting.items())
+            for texts in cut(batch.column("text").filter(pc.equal(langs, lang)).cast(pa.large_string())):
+                waiting.setdefault(lang, []).append(texts)
+                size += texts.nbytes
+                if size >= CHUNK_BYTES:
+                    yield from ((name, pa.concat_arrays(parts)) for name, parts in waiting.items())
+                    waiting, size = {}, 0
+    yield from ((name, pa.concat_arrays(parts)) for name, parts in waiting.items())
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
