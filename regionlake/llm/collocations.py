@@ -5,9 +5,10 @@ The suffixes of one first word form a subtree of the corpus's suffix tree, and
 the subtrees are built independently of each other:
 
 1. Count every word.  The counts say how many suffixes each subtree gets.
-2. Deal the first words into groups of at most so many suffixes.  A word with
-   more than a group's share is too long a prefix: its suffixes are dealt out
-   by all their words, and its nodes are added up from several groups.
+2. Deal the first words into groups of about so many suffixes.  Where a word
+   alone has more than its share, the prefix takes in the next word, until it
+   holds a rare one.  Phrases of frequent words only are added up from several
+   groups.
 3. Build the subtrees of each group: its leaves are the distinct suffixes with
    their counts, and a phrase's count is the total of the leaves below it.
 
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from regionlake.llm.tables import written
 
 CHUNK_BYTES = 6 << 20
 GROUP_SUFFIXES = 2_000_000
-# the list of words that are dealt out by whole suffixes never has more entries
+# the list of frequent words, which every task gets, never has more entries
 LONG_PREFIXES = 1_000_000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 LINE_FEED = pa.scalar("\n", pa.large_string())
@@ -120,12 +121,12 @@ def deal_suffixes(batches: Iterator[pa.RecordBatch], depth: int, groups: int, lo
             continue
         leaves, counts = distinct_suffixes(codes, pieces, len(words), depth)
         hashes = np.append(pd.util.hash_array(words.to_numpy(zero_copy_only=False)), np.uint64(0))
-        prefix = hashes[leaves[0]]
-        spread = pc.is_in(words, pa.array(long.get(lang, []), words.type)).to_numpy(zero_copy_only=False)[leaves[0]]
-        whole = prefix.copy()
+        frequent = np.append(pc.is_in(words, pa.array(long.get(lang, []), words.type)).to_numpy(zero_copy_only=False), False)
+        prefix, too_long = hashes[leaves[0]], frequent[leaves[0]]
         for row in leaves[1:]:
-            whole = whole * np.uint64(0x9E3779B97F4A7C15) + hashes[row]
-        group = np.where(spread, whole ^ (whole >> np.uint64(32)), prefix) % np.uint64(groups)
+            prefix = np.where(too_long, prefix * np.uint64(0x9E3779B97F4A7C15) + hashes[row], prefix)
+            too_long &= frequent[row]
+        group = (prefix ^ (prefix >> np.uint64(32))) % np.uint64(groups)
         order = np.argsort(group, kind="stable")
         group = group[order]
         starts = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1))
@@ -144,7 +145,7 @@ def subtree_phrases(table: pa.Table, depth: int, least: int, long: dict[str, lis
     Phrases below ``least`` are left out, unless other groups have a part of them.
     """
     lang = table["lang"][0].as_py()
-    prefixes = pa.array(long.get(lang, []), pa.string())
+    frequent = pa.array(long.get(lang, []), pa.string())
     names = [f"word{k}" for k in range(depth)]
     nodes = pa.table({name: pc.list_flatten(pc.split_pattern(table[name], "\n")) for name in names} | {"n": pc.list_flatten(table["counts"])})
     found = []
@@ -152,8 +153,8 @@ def subtree_phrases(table: pa.Table, depth: int, least: int, long: dict[str, lis
         nodes = nodes.group_by(names[:size]).aggregate([("n", "sum")]).rename_columns([*names[:size], "n"])
         phrases = nodes.filter(pc.not_equal(nodes[names[size - 1]], ""))
         wanted = pc.greater_equal(phrases["n"], least)
-        if size < depth and len(prefixes):
-            wanted = pc.or_(wanted, pc.is_in(phrases["word0"], prefixes))
+        if size < depth:
+            wanted = pc.or_(wanted, reduce(pc.and_, [pc.is_in(phrases[name], frequent) for name in names[:size]]))
         phrases = phrases.filter(wanted)
         joined = pc.binary_join_element_wise(*[phrases[name] for name in names[:size]], " ")
         found.append(pa.table({"lang": pa.repeat(lang, len(phrases)), "phrase": joined, "n": phrases["n"]}))
@@ -217,8 +218,10 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, inside
     around = split.filter(size > 2).select("lang", F.explode(inner).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("around"))
     free = scored.join(around, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("around") < inside_percent * F.col("a"), F.lit(True)))
 
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    # the best of each part of a language first, so that one task never sorts a whole language
+    order, ranked = [F.desc("cut.score"), F.desc("a"), "phrase"], free
+    for part in (["lang", F.hash("phrase") % 32], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*part).orderBy(*order))).filter(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
