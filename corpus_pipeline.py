@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlake.llm import bpe, jaccard_join, line_dedup, mixing, quality, queries
-from regionlake.llm.tables import written
+from regionlake.llm.tables import unused, written
 
 SHINGLE_WORDS, LIKENESS_PERCENT = 5, 80
+LEAST_WORDS_LEFT = 10
 TARGET_WEIGHTS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
 
 
@@ -23,21 +24,38 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.filter(quality.score(spark, model, F.col("text")) >= 0.5)
 
 
+def marked_copies(docs: DataFrame, mark: str) -> DataFrame:
+    """``docs`` with a column that tells the near copies of a document with a smaller id."""
+    classes = written(jaccard_join.text_classes(docs, words=SHINGLE_WORDS, percent=LIKENESS_PERCENT), "classes")
+    of, node = unused(docs, "of", "node")
+    copies = classes.filter("doc_id != component_id").select(F.col("doc_id").alias(of), F.col("node").alias(node)).distinct()
+    same = F.col("doc_id") == F.col(of)
+    if not classes.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        # several texts share an id: only the copies among them are meant
+        same &= jaccard_join.text_node(F.col("text"), SHINGLE_WORDS) == F.col(node)
+    return docs.join(copies, same, "left").select(*docs.columns, F.col(of).isNotNull().alias(mark))
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the passages that an earlier document has; documents of which nothing is left go."""
-    cut = line_dedup.drop_repeated_blocks(docs).filter("removed_lines = 0 or text != ''")
+    """Cut the passages that an earlier document has.
+
+    A near copy that shares some goes altogether: what is left of it would no
+    longer be known as a copy.  So do documents of which a few words are left.
+    """
+    (copy,) = unused(docs, "copy")
+    cut = line_dedup.drop_repeated_blocks(marked_copies(docs, copy))
+    remains = F.col("text").rlike(rf"(\S+\s+){{{LEAST_WORDS_LEFT - 1}}}\S")
+    cut = cut.filter((F.col("removed_lines") == 0) | (remains & ~F.col(copy)))
     length = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near copies, keep the document with the smallest id; rows without an id stay."""
-    classes = written(jaccard_join.text_classes(docs, words=SHINGLE_WORDS, percent=LIKENESS_PERCENT), "classes")
-    copies = classes.filter("doc_id != component_id").select("doc_id", "node").distinct()
-    kept = docs.withColumn("node", jaccard_join.text_node(F.col("text"), SHINGLE_WORDS)).join(copies, ["doc_id", "node"], "left_anti")
-    if not classes.groupBy("doc_id").count().filter("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id", "text"])
-    return kept.select(*docs.columns)
+    """Of near copies, keep the document with the smallest id, and of equal rows one; rows without an id stay."""
+    (copy,) = unused(docs, "copy")
+    kept = marked_copies(docs, copy).filter(~F.col(copy)).drop(copy)
+    repeated = kept.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,11 +65,12 @@ def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each text, their number, and whether they decode to the same text."""
+    """The documents with the token ids of each text, their number, and whether they decode to the same text."""
     definition = queries.vocabulary_text()
+    docs = docs.drop("ids", "n_tokens", "lossless")
     coded = docs.withColumn("ids", bpe.encode(spark, definition, F.col("text")))
     same = bpe.decode(spark, definition, F.col("ids")) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("lossless"))
+    return coded.withColumns({"n_tokens": F.size("ids").cast("long"), "lossless": same})
 
 
 STAGES = [
