@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionlake.llm.tables import written
+from regionlake.llm.tables import unused, written
 from regionlake.llm.textarrays import MULTIPLIER, byte_blocks, mix, powers, span_hashes, word_spans
 
 LEAST_WORDS, LINE_WORDS = 30, 10
@@ -44,7 +44,7 @@ def text_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         feeds = np.flatnonzero(block == 10)
         starts = np.union1d(offsets[:-1], feeds + 1)
         starts = starts[starts < len(block)]
-        ends = np.minimum(np.append(starts[1:], len(block)), len(block))
+        ends = np.append(starts[1:], len(block))[: len(starts)]
         words = word_spans(block, offsets)[0]
         counts = np.searchsorted(words, ends) - np.searchsorted(words, starts)
         closed = ends - (block[ends - 1] == 10)
@@ -220,17 +220,22 @@ def without_blocks(texts: pa.Array, blocks: pa.Array) -> pa.Array:
                 if at - blank not in gone:
                     out.append(line)
                 at += not blank
-            text = "\n".join(out)
+            text = "\n".join(out) if len(gone) < at else ""
         kept.append(text)
         removed.append(len(gone))
     return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int32())], ["text", "removed_lines"])
 
 
 def drop_repeated_blocks(frame: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS, line_words: int = LINE_WORDS) -> DataFrame:
-    """``frame`` with the passages of earlier documents cut from ``text``, and the number of lines cut in ``removed_lines``."""
-    blocks = repeated_blocks(frame, key, text, least_words, line_words).select(F.col("doc_id").alias("_of"), F.col("blocks").alias("_blocks"))
+    """``frame`` with the passages of earlier documents cut from ``text``, and the number of lines cut in ``removed_lines``.
+
+    A text of which every line goes is empty.  A column ``removed_lines`` of ``frame`` is replaced.
+    """
+    frame = frame.drop("removed_lines")
+    of, found, cut = unused(frame, "of", "found", "cut")
+    blocks = repeated_blocks(frame, key, text, least_words, line_words).select(F.col("doc_id").alias(of), F.col("blocks").alias(found))
     without = F.arrow_udf(without_blocks, "struct<text: string, removed_lines: int>")
-    joined = frame.join(blocks, F.col(key) == F.col("_of"), "left")
-    cut = F.when(F.col("_blocks").isNotNull(), without(F.col(text), F.col("_blocks")))
-    columns = [F.when(F.col("_cut").isNull(), F.col(x)).otherwise(F.col("_cut.text")).alias(x) if x == text else F.col(x) for x in frame.columns]
-    return joined.withColumn("_cut", cut).select(*columns, F.coalesce("_cut.removed_lines", F.lit(0)).alias("removed_lines"))
+    joined = frame.join(blocks, F.col(key) == F.col(of), "left")
+    joined = joined.withColumn(cut, F.when(F.col(found).isNotNull(), without(F.col(text), F.col(found))))
+    columns = [F.when(F.col(cut).isNull(), F.col(x)).otherwise(F.col(cut)["text"]).alias(x) if x == text else F.col(x) for x in frame.columns]
+    return joined.select(*columns, F.coalesce(F.col(cut)["removed_lines"], F.lit(0)).alias("removed_lines"))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionlake.llm.sampling import bounded_sample
-from regionlake.llm.tables import written
+from regionlake.llm.tables import unused, written
 
 SLOTS = 4096
 SAMPLE_ROWS = 10_000
@@ -128,8 +128,9 @@ def document_rates(frame: DataFrame, labelled: DataFrame, targets: dict[str, flo
 
 def repeated(frame: DataFrame, rates: DataFrame, key: str = "doc_id") -> DataFrame:
     """``frame`` with each row as often as its id's rate says; what is over a whole number decides by a hash of the id."""
-    rates = rates.select(F.col(key).alias("_of"), F.col("rate").alias("_rate"))
+    of, times, copy = unused(frame, "of", "times", "copy")
+    rates = rates.select(F.col(key).alias(of), F.col("rate").alias(times))
     chance = F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(1 << 20)) / F.lit(1 << 20)
-    copies = F.floor(F.col("_rate") + chance).cast("int")
-    joined = frame.join(rates, F.col(key).eqNullSafe(F.col("_of")))
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*frame.columns)
+    copies = F.floor(F.col(times) + chance).cast("int")
+    joined = frame.join(rates, F.col(key).eqNullSafe(F.col(of)))
+    return joined.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).select(*frame.columns)

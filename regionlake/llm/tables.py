@@ -12,3 +12,13 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def unused(frame: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores added until ``frame`` has no such column."""
+    taken, free = {column.lower() for column in frame.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free

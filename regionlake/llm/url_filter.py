@@ -154,10 +154,11 @@ def log_ratio(spark: SparkSession, model: UrlModel, address: Column) -> Column:
 
 
 def judge(frame: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
-    """``frame`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of each address."""
-    taken = {"host", "path", "rule", "verdict", "log_ratio"} & set(frame.columns)
-    if taken:
-        raise ValueError(f"the table already has columns {sorted(taken)}")
+    """``frame`` with ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``log_ratio`` of each address.
+
+    Other columns of these names are replaced.
+    """
+    frame = frame.drop(*{"host", "path", "rule", "verdict", "log_ratio", "fitting"} - {url})
     parts = frame.withColumns({"host": host(F.col(url)), "path": path(F.col(url))})
     parts = parts.withColumn("fitting", fitting_rule(rules, F.col("host"), F.col("path")))
     address = F.concat("host", "path")
