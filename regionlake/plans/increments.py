@@ -1,7 +1,7 @@
 """Incremental loads of the news feed: daily replacement and per-event upserts.
 
 * :func:`load_news_days` replaces the staged rows of the given file days
-  only (dynamic partition overwrite by load day), so reruns and backfills
+  only (dynamic partition overwrite by file day), so reruns and backfills
   of a day are safe and other days are untouched.
 * :func:`merge_news_events` keeps one current row per event id, preferring
   the latest file day and then the most mentions; merged tables are
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from regionlake.plans.staging import NEWS_LOAD_COLUMNS, STAGED_SCHEMAS, crosswalk_frame, news_frame
 from regionlake.session import new_work_dir
-from regionlake.sources.sinks import current_version_path, read_table, write_next_version, write_partitions
+from regionlake.sources.sinks import current_version_path, read_parts, read_table, replace_parts, write_next_version
 from regionlake.sources.tables import RawTables
 
 NEWS_LOAD_DDL = STAGED_SCHEMAS["news"] + ", load_day date"
@@ -32,15 +32,19 @@ def _staged_with_load_day(raw: RawTables, days: list[str] | None) -> DataFrame:
 def load_news_days(spark: SparkSession, raw_dir: str, table_path: str, days: list[str] | None = None) -> None:
     """Stage the news rows of the given file days and replace exactly those days in the table.
 
-    ``days`` are ``DATEADDED`` values (``yyyyMMdd``); ``None`` loads every
-    day present.
+    ``days`` are ``DATEADDED`` values as text; ``None`` loads every day
+    present.  A given day that has no rows any more loses those it had.
     """
-    rows = _staged_with_load_day(RawTables(spark, raw_dir), days)
-    write_partitions(rows, table_path, ["load_day"])
+    raw = RawTables(spark, raw_dir)
+    if days is None:
+        days = [row["DATEADDED"] for row in raw.news_events.select("DATEADDED").distinct().collect()]
+    news = raw.news_events.where(F.col("DATEADDED").isin(list(days)))
+    rows = news_frame(news, crosswalk_frame(raw.fips_crosswalk), load_day=True, keep=("DATEADDED",))
+    replace_parts(rows, table_path, "DATEADDED", days)
 
 
 def read_news_days(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_table(spark, table_path, schema=NEWS_LOAD_DDL, columns=NEWS_LOAD_COLUMNS, require_complete=False)
+    return read_parts(spark, table_path, f"{NEWS_LOAD_DDL}, DATEADDED string").select(*NEWS_LOAD_COLUMNS)
 
 
 def news_daily_increment(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ return the table as written.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -46,6 +47,9 @@ POLICY_COLUMNS = [
 ]
 NEWS_LOAD_COLUMNS = [*NEWS_STAGED_COLUMNS, "load_day"]
 
+# Search rows of one country that one task writes to one file.
+SEARCH_ROWS_PER_FILE = 1_000_000
+
 # Staged table folder names under a staging root.
 STAGED_TABLES = ("cases", "mobility", "searches", "news", "policy")
 
@@ -100,19 +104,43 @@ def search_symptom_names(wide: DataFrame, prefix: str = SEARCH_PREFIX) -> list[s
     return [c[len(prefix):] for c in search_symptom_columns(wide, prefix)]
 
 
-def search_wide_frame(wide: DataFrame, region_keys: DataFrame, prefix: str = SEARCH_PREFIX) -> DataFrame:
+def dealt_by_country(rows: DataFrame, width: int) -> DataFrame:
+    """Rows of search regions dealt out so that each task writes the expanded rows of one country.
+
+    A country with more than ``SEARCH_ROWS_PER_FILE`` expanded rows, ``width``
+    for each given one, gets several tasks.  So there are as many tasks, and
+    files, as the data call for, whatever the cluster's settings.
+    """
+    country = F.coalesce("country_code", F.lit(""))
+    counts = {row["c"]: row["count"] for row in rows.groupBy(country.alias("c")).count().collect()}
+    place, first = [], 0
+    for name, count in counts.items():
+        tasks = math.ceil(count * width / SEARCH_ROWS_PER_FILE)
+        place += [F.lit(name), F.struct(F.lit(first).alias("first"), F.lit(tasks).alias("tasks"))]
+        first += tasks
+    if not place:
+        return rows
+    mine = F.create_map(*place)[country]
+    return rows.repartitionById(first, (mine["first"] + F.pmod(F.xxhash64("key", "date"), mine["tasks"])).cast("int"))
+
+
+def search_wide_frame(
+    wide: DataFrame, region_keys: DataFrame, prefix: str = SEARCH_PREFIX, for_files: bool = False
+) -> DataFrame:
     """Wide search rows with an exactly matching key: key, parsed date, country and a ``cells`` array.
 
     The symptom cells are packed, as delivered, into one array in column
     order (names from :func:`search_symptom_names`).  Joining and parsing
     the date happen once per wide row; the rows are spread over the
-    cluster by key and date before they are expanded, so a region with a
-    large share of the rows never expands inside one task.
+    cluster before they are expanded, so a region with a large share of the
+    rows never expands inside one task: by key and date, or ``for_files``
+    by country.
     """
     symptoms = search_symptom_columns(wide, prefix)
     if not symptoms:
         raise ValueError(f"no column starts with {prefix!r}")
-    matched = spread(enrich_by_key(wide, region_keys), ["key", "date"])
+    matched = enrich_by_key(wide, region_keys)
+    matched = dealt_by_country(matched, len(symptoms)) if for_files else spread(matched, ["key", "date"])
     return matched.select(
         "key",
         parse_date("date", "yyyy-MM-dd").alias("date"),
@@ -139,8 +167,10 @@ def searches_frame(packed: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
-def news_frame(news: DataFrame, crosswalk_clean: DataFrame, lenient: bool = True, load_day: bool = False) -> DataFrame:
-    """Staged news: event day, 24 kept columns, topic flag and ISO country.
+def news_frame(
+    news: DataFrame, crosswalk_clean: DataFrame, lenient: bool = True, load_day: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Staged news: event day, 24 kept columns, topic flag and ISO country, then the raw columns of ``keep``.
 
     The event is placed by its action location through the FIPS lookup; a
     code the lookup lacks gives a NULL country, never the FIPS code itself.
@@ -155,7 +185,7 @@ def news_frame(news: DataFrame, crosswalk_clean: DataFrame, lenient: bool = True
     if load_day:
         parsed = parsed.withColumn("load_day", parse_date("DATEADDED", "yyyyMMdd"))
     placed = lookup_join(parsed, crosswalk_clean, "ActionGeo_CountryCode", "left")
-    return placed.select(*(NEWS_LOAD_COLUMNS if load_day else NEWS_STAGED_COLUMNS))
+    return placed.select(*(NEWS_LOAD_COLUMNS if load_day else NEWS_STAGED_COLUMNS), *keep)
 
 
 def policy_frame(policy: DataFrame, index: DataFrame, lenient: bool = True) -> DataFrame:
@@ -204,13 +234,13 @@ def write_mobility(raw: RawTables, out_dir: str) -> StagedTable:
 def write_searches(raw: RawTables, out_dir: str) -> StagedTable:
     """Unpivot and write searches; checks long rows = matched wide rows x symptoms.
 
-    The wide rows are spread by region key and date before the expansion, so the
+    The wide rows are dealt out by country before the expansion, so the
     400-fold larger long rows are written where they are produced, without
-    a shuffle of their own.
+    a shuffle of their own, to few files.
     """
     path = f"{out_dir}/searches"
     names = search_symptom_names(raw.search_trends)
-    wide = search_wide_frame(raw.search_trends, region_keys_frame(raw.region_index))
+    wide = search_wide_frame(raw.search_trends, region_keys_frame(raw.region_index), for_files=True)
     n_symptoms = len(names)
     n_long = write_table(searches_frame(wide, names), path, "country_code", rebalance=False)
     unpivot_cardinality(wide.count(), n_long, n_symptoms)

@@ -22,7 +22,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regionlake.functions.dates import with_calendar_parts
+from regionlake.functions.dates import parse_date, with_calendar_parts
 from regionlake.functions.numbers import composite_key
 from regionlake.functions.text import symptom_group
 from regionlake.operators.joins import lookup_join, maybe_broadcast
@@ -264,9 +264,19 @@ class Warehouse:
 
     @cached_property
     def end(self) -> dt.date:
-        """The calendar's last day: the given one, or the one that the feeds call for."""
-        national = self.policy.where(F.col("Jurisdiction") == "NAT_TOTAL")
-        return self.given_end or last_calendar_day([self.cases, self.mobility, national, self.news], self.start)
+        """The calendar's last day: the given one, or the one that the feeds call for.
+
+        Only dates are read, and the keys that say whether a row is staged.
+        """
+        if self.given_end:
+            return self.given_end
+        known = self.raw.region_index.select("key")
+        national = self.raw.policy_responses.where(F.col("Jurisdiction") == "NAT_TOTAL")
+        dated = [table.join(known, "key", "left_semi").select("date") for table in (self.raw.case_reports, self.raw.mobility_reports)]
+        # as text, a table has few distinct dates to parse
+        written = (national.select("date"), self.raw.news_events.select(F.col("SQLDATE").alias("date")))
+        dated += [texts.distinct().select(parse_date("date").alias("date")) for texts in written]
+        return last_calendar_day(dated, self.start)
 
     @cached_property
     def region_keys(self) -> DataFrame:
@@ -474,8 +484,9 @@ def fact_searches(spark: SparkSession, raw_dir: str, out_dir: str | None = None)
     """Write and return the search fact, partitioned by country."""
     wh = Warehouse(spark, raw_dir)
     path = f"{out_dir or new_work_dir(spark, 'warehouse')}/fact_searches"
-    frame = wh.fact_searches
-    write_table(frame, path, "country_code", count_rows=False, rebalance=False)
+    wide = staging.search_wide_frame(wh.raw.search_trends, wh.region_keys, for_files=True)
+    searches = staging.searches_frame(wide, staging.search_symptom_names(wh.raw.search_trends))
+    write_table(fact_searches_frame(searches, wh.dim_symptom), path, "country_code", count_rows=False, rebalance=False)
     return read_table(
         spark, path, columns=FACT_SEARCH_COLUMNS,
         schema="id string, date date, regionId string, symptomId int, symptom string, "

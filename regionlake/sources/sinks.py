@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -64,6 +65,21 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def replace_parts(df: DataFrame, path: str, column: str, values: list[str]) -> None:
+    """Replace the parts of a table that ``column`` (text) deals out: those of ``values``, also if ``df`` has no row for them.
+
+    Each part has a row that only says that it was written; :func:`read_parts` leaves it out.
+    """
+    marks = df.sparkSession.createDataFrame([(value, False) for value in values], f"`{column}` string, is_row boolean")
+    rows = df.where(F.col(column).isin(values)).withColumn("is_row", F.lit(True))
+    write_partitions(rows.unionByName(marks, allowMissingColumns=True), path, [column])
+
+
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a table written by :func:`replace_parts`."""
+    return spark.read.schema(f"{schema}, is_row boolean").parquet(path).where("is_row").drop("is_row")
+
+
 def read_table(
     spark: SparkSession,
     path: str,

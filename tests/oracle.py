@@ -8,8 +8,6 @@ import os
 
 import duckdb
 
-from regionlake.schemas import ALL_TABLES
-
 # Sums of doubles depend on their order; values agree to this tolerance.
 REL_TOL = 1e-9
 ABS_TOL = 1e-9
@@ -17,9 +15,10 @@ ABS_TOL = 1e-9
 
 def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in ALL_TABLES:
-        path = os.path.join(raw_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(raw_dir)):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(raw_dir, file)}')")
     return con
 
 
