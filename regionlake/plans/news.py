@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlake.functions.dates import parse_date
 from regionlake.functions.text import trim_code, url_host
 from regionlake.operators.graph import connected_components, pagerank
-from regionlake.operators.joins import lookup_join
+from regionlake.operators.joins import lookup_join, unmatched
 from regionlake.operators.news_metrics import news_measures
 from regionlake.operators.profiling import top_k
 from regionlake.operators.sketches import approx_distinct, approx_median, heavy_hitters
-from regionlake.plans.staging import STAGE_CROSSWALK_SQL, STAGE_NEWS_SQL
+from regionlake.plans.staging import STAGE_CROSSWALK_SQL, STAGE_NEWS_SQL, crosswalk_frame
 from regionlake.plans.warehouse import NEWS_MEASURES_SQL, Warehouse
 from regionlake.schemas import NEWS_MEASURES
 from regionlake.sources.tables import RawTables
@@ -135,9 +135,9 @@ def search_trend_approx_median(spark: SparkSession, raw_dir: str) -> DataFrame:
 def news_subnational_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The sixteen news measures per country, first-level administrative code and event day.
 
-    Events are placed in a state by their action location's ADM1 code.
-    Mapping those codes onto index state keys needs a code table the inputs
-    do not provide, so the feed is keyed by (country_code, adm1_code).
+    Events are placed in a state by their action location's ADM1 code, also
+    where the region index has no such state; :func:`news_state_feed` has the
+    index's own keys.
     """
     news = Warehouse(spark, raw_dir).news.withColumnRenamed("ActionGeo_ADM1Code", "adm1_code")
     measures = news_measures(news.where(F.col("adm1_code").isNotNull()), ("country_code", "adm1_code", "date"))
@@ -169,6 +169,66 @@ WHERE c.region IN (SELECT key FROM region_index WHERE aggregation_level = '1')
 """)
 
 
+def country_name(c: str | Column) -> Column:
+    """A country's name as it is compared: in lower case, without white space at its ends; NULL if nothing is left."""
+    name = F.lower(trim_code(c))
+    return F.when(name != "", name)
+
+
+def likeness(one: Column, two: Column) -> Column:
+    """1 for equal names, less by the share of characters that have to be inserted, deleted or replaced."""
+    return 1 - F.levenshtein(one, two) / F.greatest(F.length(one), F.length(two))
+
+
+def place_code_suggestions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A country for every news place code that the crosswalk can't translate, by the likeness of names, with a score.
+
+    A place names its country after the last comma.  Each code is compared
+    with every country that the crosswalk or the region index knows; there are
+    only as many of these as countries in the world, so they travel with the
+    plan as one list.
+    """
+    raw = RawTables(spark, raw_dir)
+    listed = raw.fips_crosswalk.select(country_name("country_name").alias("name"), trim_code("iso_3166_1").alias("code"))
+    indexed = raw.region_index.select(country_name("country_name").alias("name"), trim_code("country_code").alias("code"))
+    known = listed.union(indexed).dropna().distinct().collect()
+
+    lost = unmatched(raw.news_events, crosswalk_frame(raw.fips_crosswalk), "ActionGeo_CountryCode", "ActionGeo_CountryCode")
+    named = lost.select(F.col("ActionGeo_CountryCode").alias("fips_code"), country_name(F.substring_index("ActionGeo_FullName", ",", -1)).alias("name"))
+    counted = named.groupBy("fips_code", "name").agg(F.count(F.lit(1)).alias("rows"))
+    usual = F.min(F.when(F.col("name").isNotNull(), F.struct(-F.col("rows"), "name")))
+    codes = counted.groupBy("fips_code").agg(F.sum("rows").alias("events"), usual["name"].alias("place_name"))
+
+    pairs = [F.struct(F.lit(row["name"]).alias("name"), F.lit(row["code"]).alias("code")) for row in known]
+    if not pairs:
+        return codes.select("*", F.lit(None).cast("string").alias("country_code"), F.lit(None).cast("double").alias("score"))
+    scored = F.transform(F.array(*pairs), lambda pair: F.struct((-likeness(F.col("place_name"), pair["name"])).alias("unlike"), pair["code"].alias("code")))
+    best = codes.withColumn("best", F.when(F.col("place_name").isNotNull(), F.array_min(scored)))
+    return best.select("fips_code", "events", "place_name", F.col("best.code").alias("country_code"), (-F.col("best.unlike")).alias("score"))
+
+
+PLACE_CODE_SUGGESTIONS_SQL = r"""
+WITH clean AS (""" + STAGE_CROSSWALK_SQL + r"""),
+tidy AS (
+  SELECT NULLIF(lower(regexp_replace(name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '') AS name,
+         regexp_replace(code, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS code
+  FROM (SELECT country_name AS name, iso_3166_1 AS code FROM fips_crosswalk UNION SELECT country_name, country_code FROM region_index)),
+lost AS (
+  SELECT ActionGeo_CountryCode AS fips_code,
+         NULLIF(lower(regexp_replace(string_split(ActionGeo_FullName, ',')[-1], '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '') AS name
+  FROM news_events WHERE ActionGeo_CountryCode IS NOT NULL AND ActionGeo_CountryCode NOT IN (SELECT ActionGeo_CountryCode FROM clean)),
+names AS (SELECT * FROM (SELECT fips_code, name, count(*) AS n FROM lost WHERE name IS NOT NULL GROUP BY fips_code, name)
+          QUALIFY row_number() OVER (PARTITION BY fips_code ORDER BY n DESC, name) = 1),
+scored AS (
+  SELECT n.fips_code, n.name AS place_name, t.code,
+         1 - levenshtein(n.name, t.name) / greatest(length(n.name), length(t.name)) AS score
+  FROM names n, tidy t WHERE t.name IS NOT NULL AND t.code IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY n.fips_code ORDER BY score DESC, t.code) = 1)
+SELECT l.fips_code, count(*) AS events, any_value(s.place_name) AS place_name, any_value(s.code) AS country_code, any_value(s.score) AS score
+FROM lost l LEFT JOIN scored s USING (fips_code) GROUP BY l.fips_code
+"""
+
+
 def actor_links(news: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Actor-country nodes and directed, weighted links between different countries."""
     a, b = F.col("Actor1CountryCode"), F.col("Actor2CountryCode")

@@ -8,10 +8,10 @@ checkpoint folder: a stopped job restarts from the last committed batch.
 * :func:`stage_news_stream` appends staged rows to a table partitioned by
   country; the file sink's commit log makes each batch land exactly once.
 * :func:`news_metrics_stream` keeps the per-country daily measures current.
-  Each batch is reduced to additive per-event partials, stored under its
-  batch id (a replayed batch overwrites its own folder), and the measures
-  of the event days the batch touched are recomputed from all partials of
-  those days and replaced by day.  Late events therefore update their own
+  Each batch is reduced to additive per-event partials, stored by event day
+  and batch id (a replayed batch overwrites its own folders), and the measures
+  of the event days the batch touched are recomputed from the partials of
+  those days alone and replaced by day.  Late events therefore update their own
   event day, and nothing is counted twice.
 """
 
@@ -28,7 +28,7 @@ from regionlake.operators.news_metrics import (
 from regionlake.plans.staging import NEWS_LOAD_COLUMNS, STAGED_SCHEMAS, crosswalk_frame, news_frame
 from regionlake.schemas import NEWS_DDL, NEWS_MEASURES
 from regionlake.session import new_work_dir
-from regionlake.sources.sinks import exists, write_partitions, write_table
+from regionlake.sources.sinks import exists, write_partitions
 from regionlake.sources.tables import RawTables
 from regionlake.streaming.files import file_stream, table_files
 
@@ -83,14 +83,16 @@ def news_stream_staging(spark: SparkSession, raw_dir: str, out_dir: str | None =
 
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    partials_path = f"{root}/partials"
-    write_table(event_partials(batch), f"{partials_path}/batch_id={batch_id}", count_rows=False)
+    """Store the batch's sums by event day, then count the days that it touches anew."""
+    sums = event_partials(batch).withColumn("batch_id", F.lit(batch_id))
+    write_partitions(sums, f"{root}/partials", ["date", "batch_id"])
     touched = [r["date"] for r in batch.select("date").distinct().collect()]
     known = [d for d in touched if d is not None]
     in_touched = F.col("date").isin(known) if known else F.lit(False)
     if None in touched:
         in_touched = in_touched | F.col("date").isNull()
-    partials = spark.read.parquet(partials_path).drop("batch_id").where(in_touched)
+    # only the folders of these days are read
+    partials = spark.read.schema(sums.schema).parquet(f"{root}/partials").where(in_touched)
     measures = measures_from_partials(merge_event_partials(partials))
     write_partitions(measures, f"{root}/metrics", ["date"])
 
