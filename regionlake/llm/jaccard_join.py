@@ -10,8 +10,9 @@ documents whose size lets them reach the similarity, and only until all of its
 block's documents have their class, so a group of copies is never expanded into
 all its pairs.
 
-A block with more than ``CELL_SHINGLES`` shingles is dealt into parts, and every
-pair of parts is multiplied on its own, so no task holds more than two parts.
+A block with more than ``CELL_SHINGLES`` shingles is dealt into parts by the size
+of the sets.  Only parts whose sizes allow the similarity are multiplied, each
+pair on its own, so no task holds more than two parts.
 
 Defined results: letters A-Z are folded, words end at white space; a text with
 fewer words than a shingle has one, the whole sequence; a null or empty text has
@@ -21,6 +22,7 @@ the classes of their texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -118,6 +120,27 @@ def classes(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return found
 
 
+def dealt_to_cells(blocks: DataFrame, percent: int) -> DataFrame:
+    """The cells in which each text of a block is compared: ``doc_id, node, component, one, two``.
+
+    A small block is one cell.  A large one is dealt out by the size of the
+    sets, in steps so wide that texts of the given similarity are at most one
+    step apart, and each step by hash into parts of about ``CELL_SHINGLES``.
+    A cell holds two parts of the same or of neighbouring steps; others have
+    nothing to find.
+    """
+    total = blocks.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    width = max(math.log(100 / percent), 1e-6) * 1.000001
+    step = F.when(F.col("total") > CELL_SHINGLES, F.floor(F.log("n_shingles") / width)).otherwise(0)
+    stepped = blocks.join(total, "component").select("doc_id", "node", "component", "n_shingles", step.alias("step"))
+    parts = stepped.groupBy("component", "step").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("parts"))
+    near = parts.select("component", F.explode(F.array(*[F.col("step") + k for k in (-1, 0, 1)])).alias("step"), F.col("step").alias("other_step"), F.col("parts").alias("other_parts"))
+    pairs = stepped.join(parts.join(near, ["component", "step"]), ["component", "step"])
+    pairs = pairs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+    mine, other = F.concat_ws(":", "step", F.pmod("node", F.col("parts"))), F.concat_ws(":", "other_step", "other")
+    return pairs.select("doc_id", "node", "component", F.least(mine, other).alias("one"), F.greatest(mine, other).alias("two"))
+
+
 def text_node(text: Column, words: int) -> Column:
     """The ``node`` of a text: a hash of its set of shingles; null without words."""
 
@@ -139,11 +162,7 @@ def text_classes(frame: DataFrame, key: str = "doc_id", text: str = "text", word
     met = meeting.select("node").union(meeting.select("least")).distinct()
     blocks = connected_components(met, meeting.select(F.col("node").alias("src"), F.col("least").alias("dst")))
     blocks = blocks.join(nodes.select("node", "doc_id", "n_shingles"), "node")
-    parts = blocks.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("parts"))
-    mine = F.pmod("node", F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    cells = blocks.join(parts, "component").select("doc_id", "node", "component", mine.alias("mine"), other)
-    cells = cells.select("doc_id", "node", "component", F.least("mine", "other").alias("one"), F.greatest("mine", "other").alias("two"))
+    cells = written(dealt_to_cells(blocks, percent), "cells")
 
     def multiply(cell: pa.Table) -> pa.Table:
         sets = {}

@@ -65,6 +65,14 @@ def test_a_block_dealt_into_parts_gives_the_same_classes(spark, documents, monke
     assert as_set(jaccard_join.near_duplicates(documents).collect()) == whole
 
 
+def test_sizes_that_cannot_match_are_not_missed(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL_SHINGLES", 300)
+    words = prose(5, 400).split()
+    texts = [" ".join(words[:length]) for length in (400, 345, 300, 290, 240, 230, 150, 140, 120, 100, 84, 40, 30)]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [tuple(x)[1:] for x in sorted(found.collect())] == components(texts, 85)
+
+
 def test_lines_of_earlier_documents_go(documents, rows, nothing):
     found = defaultdict(list)
     for row in line_dedup.drop_repeated_blocks(documents).collect():
