@@ -162,7 +162,7 @@ def text_classes(frame: DataFrame, key: str = "doc_id", text: str = "text", word
     met = meeting.select("node").union(meeting.select("least")).distinct()
     blocks = connected_components(met, meeting.select(F.col("node").alias("src"), F.col("least").alias("dst")))
     blocks = blocks.join(nodes.select("node", "doc_id", "n_shingles"), "node")
-    cells = written(dealt_to_cells(blocks, percent), "cells")
+    cells = dealt_to_cells(blocks, percent)
 
     def multiply(cell: pa.Table) -> pa.Table:
         sets = {}
