@@ -13,12 +13,14 @@ import datetime as dt
 import inspect
 
 from regionlake.operators.quality import enforce
-from regionlake.plans import analysis, checks, increments, models, news, profiling, staging, warehouse
+from regionlake.plans import analysis, checks, increments, models, news, profiling, refresh, series, spans, staging, warehouse
 from regionlake.session import build_session
 from regionlake.streaming import cases as cases_stream
 from regionlake.streaming import news as news_stream
 
-JOB_MODULES = (staging, warehouse, analysis, news, profiling, checks, increments, models, news_stream, cases_stream)
+JOB_MODULES = (
+    staging, warehouse, analysis, news, profiling, checks, increments, models, refresh, series, spans, news_stream, cases_stream,
+)
 
 
 def job(name: str):
