@@ -1,8 +1,9 @@
-"""Command line: ``python -m regionlake run-all|staging|warehouse|files|query``.
+"""Command line: ``python -m regionlake run-all|staging|warehouse|files|update|query``.
 
 ``run-all`` stages a raw folder and builds the warehouse, failing after the
 reports are written when any check failed.  ``files`` stages the publishers'
-delimited files instead of Parquet tables.  ``query`` runs one job by name
+delimited files instead of Parquet tables.  ``update`` is the daily run: it
+loads only files that arrived since the last one.  ``query`` runs one job by name
 and prints its first rows.
 """
 
@@ -13,7 +14,7 @@ import datetime as dt
 import inspect
 
 from regionlake.operators.quality import enforce
-from regionlake.plans import analysis, checks, increments, models, news, profiling, refresh, series, spans, staging, warehouse
+from regionlake.plans import analysis, checks, daily, increments, models, news, profiling, refresh, series, spans, staging, warehouse
 from regionlake.session import build_session
 from regionlake.streaming import cases as cases_stream
 from regionlake.streaming import news as news_stream
@@ -47,6 +48,9 @@ def main(argv: list[str] | None = None) -> None:
     f.add_argument("--out", required=True)
     f.add_argument("--news-days", nargs="+", metavar="yyyymmdd", help="daily news files to load; all by default")
     f.add_argument("--strict-dates", action="store_true", help="stop at an invalid news or policy date")
+    u = sub.add_parser("update", help="stage the files that arrived since the last run and bring the warehouse up to date")
+    u.add_argument("--raw", required=True, help="folder with a folder of Parquet files for each raw table")
+    u.add_argument("--out", required=True)
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("--raw", required=True)
@@ -57,6 +61,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "query":
         job(args.name)(spark, args.raw).show(args.show, truncate=False)
         return
+    if args.command == "update":
+        daily.update(spark, args.raw, args.out).show(truncate=False)
+        return
     if args.command == "files":
         staging.stage_files(spark, args.raw, f"{args.out}/staged", args.news_days, args.strict_dates).show(1000, truncate=False)
         return
