@@ -34,17 +34,20 @@ NATURAL_KEYS = {
 def duplicate_keys_frame(df: DataFrame, label: str, keys: list[str]) -> DataFrame:
     """Repeated natural keys, split into exact repeats and conflicting versions.
 
-    Rows are first reduced to distinct versions with their multiplicity
-    (NULL equals NULL when grouping), then versions are counted per key.
-    Both steps combine map-side, so a key held by a large share of rows is
-    never gathered in one task.
+    NULL equals NULL when grouping.  Rows of a key are equal when the smallest
+    and the greatest of their hashes are, so only keys and hashes are
+    shuffled, however many columns the rows have, and they combine map-side.
+    A hash skips NULLs, so it also takes in which columns are NULL.
     """
-    versions = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-    per_key = versions.groupBy(*keys).agg(F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__versions"))
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    row = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    per_key = df.select(*keys, row.alias("__row")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__rows"), (F.min("__row") != F.max("__row")).alias("__differ")
+    )
     return per_key.agg(
         F.count_if(F.col("__rows") > 1).cast("bigint").alias("duplicate_keys"),
         F.coalesce(F.sum("__rows") - F.count(F.lit(1)), F.lit(0)).cast("bigint").alias("extra_rows"),
-        F.count_if(F.col("__versions") > 1).cast("bigint").alias("conflicting_keys"),
+        F.count_if("__differ").cast("bigint").alias("conflicting_keys"),
     ).select(
         F.lit(label).alias("table"), F.lit(",".join(keys)).alias("key_columns"),
         "duplicate_keys", "extra_rows", "conflicting_keys",

@@ -21,6 +21,7 @@ from regionlake.operators.quality import (
 )
 from regionlake.operators.reshape import one_row_per_key, unpivot_wide
 from regionlake.operators.sketches import approx_distinct, heavy_hitters
+from regionlake.plans.checks import duplicate_keys_frame
 from regionlake.plans.staging import cases_frame, crosswalk_frame, news_frame
 from regionlake.plans.warehouse import dim_symptom_frame, fact_daily_frame, feed_news_frame, feed_policy_frame
 from regionlake.schemas import NEWS_DDL, POLICY_MEASURES
@@ -207,6 +208,12 @@ def test_heavy_hitters_match_brute_force(spark):
         assert exact[host] - n / 201 <= est <= exact[host]
 
 
+def test_versions_that_differ_in_which_column_is_null_conflict(spark):
+    rows = [(1, "a", None), (1, None, "a"), (2, "a", None), (2, "a", None), (None, "x", "y"), (None, "x", "z"), (3, None, None)]
+    df = spark.createDataFrame(rows, "k int, b string, c string")
+    assert tuple(duplicate_keys_frame(df, "t", ["k"]).first()) == ("t", "k", 3, 3, 2)
+
+
 def test_approx_distinct_exact_when_small_and_close_when_large(spark):
     small = spark.createDataFrame([(i % 17,) for i in range(200)], "id bigint")
     assert small.agg(approx_distinct("id")).first()[0] == 17
