@@ -4,9 +4,11 @@
   only (dynamic partition overwrite by file day), so reruns and backfills
   of a day are safe and other days are untouched.
 * :func:`merge_news_events` keeps one current row per event id, preferring
-  the latest file day and then the most mentions; merged tables are
-  written copy-on-write as numbered versions, so a stopped merge leaves
-  the previous version current.
+  the latest file day and then the most mentions.  The table is stored in
+  blocks of neighbouring ids.  Ids grow with time, so a news file is about few
+  blocks, and a merge writes only those anew.  They count from when the list
+  of current blocks names them, so a stopped merge never happened.  Replaced
+  blocks stay on disk until someone removes them.
 """
 
 from __future__ import annotations
@@ -16,10 +18,21 @@ from pyspark.sql import functions as F
 
 from regionlake.plans.staging import NEWS_LOAD_COLUMNS, STAGED_SCHEMAS, crosswalk_frame, news_frame
 from regionlake.session import new_work_dir
-from regionlake.sources.sinks import current_version_path, read_parts, read_table, replace_parts, write_next_version
+from regionlake.sources.sinks import (
+    current_version,
+    current_version_path,
+    read_parts,
+    read_table,
+    replace_parts,
+    write_next_version,
+    write_partitions,
+)
 from regionlake.sources.tables import RawTables
 
 NEWS_LOAD_DDL = STAGED_SCHEMAS["news"] + ", load_day date"
+BLOCK_DDL = "block bigint, part string"
+# Event ids that one block of the per-event table spans: some days of news.
+IDS_PER_BLOCK = 1_000_000
 
 
 def _staged_with_load_day(raw: RawTables, days: list[str] | None) -> DataFrame:
@@ -74,14 +87,37 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     ).select(*NEWS_LOAD_COLUMNS)
 
 
-def merge_news_events(spark: SparkSession, table_root: str, new_rows: DataFrame) -> str:
+def _current_blocks(spark: SparkSession, table_root: str) -> dict[int, str]:
+    """For each block of the per-event table, the folder that holds its rows now."""
+    path = current_version_path(spark, f"{table_root}/blocks")
+    if path is None:
+        return {}
+    return {row["block"]: row["part"] for row in read_table(spark, path, schema=BLOCK_DDL).collect()}
+
+
+def _read_blocks(spark: SparkSession, table_root: str, parts: list[str]) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], NEWS_LOAD_DDL).select(*NEWS_LOAD_COLUMNS)
+    rows = spark.read.schema(f"{NEWS_LOAD_DDL}, part string").parquet(f"{table_root}/rows")
+    return rows.where(F.col("part").isin(parts)).select(*NEWS_LOAD_COLUMNS)
+
+
+def read_news_events(spark: SparkSession, table_root: str) -> DataFrame:
+    """The per-event table: one current row per event id."""
+    return _read_blocks(spark, table_root, list(_current_blocks(spark, table_root).values()))
+
+
+def merge_news_events(spark: SparkSession, table_root: str, new_rows: DataFrame) -> None:
     """Merge staged news rows into the per-event table: update newer versions, insert new ids."""
-    current = current_version_path(spark, table_root)
-    candidates = new_rows.select(*NEWS_LOAD_COLUMNS)
-    if current is not None:
-        stored = read_table(spark, current, schema=NEWS_LOAD_DDL, columns=NEWS_LOAD_COLUMNS)
-        candidates = stored.unionByName(candidates)
-    return write_next_version(latest_versions(candidates), table_root, "country_code")
+    block = F.coalesce(F.floor(F.col("GLOBALEVENTID") / IDS_PER_BLOCK), F.lit(-1)).cast("bigint")
+    current = _current_blocks(spark, table_root)
+    merge = current_version(spark, f"{table_root}/blocks") + 1
+    touched = {row["block"]: f"{row['block']}-{merge}" for row in new_rows.select(block.alias("block")).distinct().collect()}
+    stored = _read_blocks(spark, table_root, [part for number, part in current.items() if number in touched])
+    merged = latest_versions(stored.unionByName(new_rows.select(*NEWS_LOAD_COLUMNS)))
+    write_partitions(merged.withColumn("part", F.concat_ws("-", block, F.lit(merge))), f"{table_root}/rows", ["part"])
+    blocks = spark.createDataFrame(list((current | touched).items()), BLOCK_DDL)
+    write_next_version(blocks.coalesce(1), f"{table_root}/blocks")
 
 
 def news_event_upsert(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,5 +129,5 @@ def news_event_upsert(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     root = f"{out_dir or new_work_dir(spark, 'increments')}/news_events"
     rows = _staged_with_load_day(RawTables(spark, raw_dir), None)
     merge_news_events(spark, root, rows)
-    path = merge_news_events(spark, root, rows)
-    return read_table(spark, path, schema=NEWS_LOAD_DDL, columns=NEWS_LOAD_COLUMNS)
+    merge_news_events(spark, root, rows)
+    return read_news_events(spark, root)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from regionlake.plans import increments, staging, warehouse
-from regionlake.plans.staging import NEWS_LOAD_COLUMNS, STAGED_SCHEMAS
-from regionlake.sources.sinks import current_version_path, read_table
+from regionlake.plans.staging import NEWS_LOAD_COLUMNS
 from regionlake.streaming import cases as cases_stream
 from regionlake.streaming import news as news_stream
 from tests.oracle import assert_same, duck
@@ -38,7 +40,8 @@ def test_multi_day_load_equals_staging_with_load_day(spark, small_raw_dir, scrat
     assert rows(loaded, cols) == rows(batch, cols)
 
 
-def test_event_upsert_is_order_independent(spark, small_raw_dir, scratch):
+def test_event_upsert_is_order_independent(spark, small_raw_dir, scratch, monkeypatch):
+    monkeypatch.setattr(increments, "IDS_PER_BLOCK", 150)
     raw = spark.read.parquet(f"{small_raw_dir}/news_events.parquet")
     days = sorted(r[0] for r in raw.select("DATEADDED").distinct().collect())
     xw = staging.crosswalk_frame(spark.read.parquet(f"{small_raw_dir}/fips_crosswalk.parquet"))
@@ -51,9 +54,7 @@ def test_event_upsert_is_order_independent(spark, small_raw_dir, scratch):
         increments.merge_news_events(spark, forward, staged([d]))
     increments.merge_news_events(spark, backward, staged(days[len(days) // 2:]))
     increments.merge_news_events(spark, backward, staged(days[: len(days) // 2]))
-    schema = STAGED_SCHEMAS["news"] + ", load_day date"
-    a = read_table(spark, current_version_path(spark, forward), schema=schema, columns=NEWS_LOAD_COLUMNS)
-    b = read_table(spark, current_version_path(spark, backward), schema=schema, columns=NEWS_LOAD_COLUMNS)
+    a, b = (increments.read_news_events(spark, root) for root in (forward, backward))
     assert a.count() == raw.select("GLOBALEVENTID").distinct().count()
     latest = {r.GLOBALEVENTID: r.load_day for r in a.collect()}
     brute = raw.groupBy("GLOBALEVENTID").agg(F.max("DATEADDED").alias("d")).collect()
@@ -61,6 +62,33 @@ def test_event_upsert_is_order_independent(spark, small_raw_dir, scratch):
     assert rows(a.select("GLOBALEVENTID", "load_day", "NumMentions")) == rows(b.select("GLOBALEVENTID", "load_day", "NumMentions"))
 
 
+def test_event_upsert_writes_only_touched_blocks_and_may_stop(spark, scratch, monkeypatch):
+    monkeypatch.setattr(increments, "IDS_PER_BLOCK", 10)
+
+    def events(*versions):
+        named = spark.createDataFrame(versions, "GLOBALEVENTID bigint, NumMentions int, load_day date")
+        others = [f for f in spark.createDataFrame([], increments.NEWS_LOAD_DDL).schema if f.name not in named.columns]
+        return named.withColumns({f.name: F.lit(None).cast(f.dataType) for f in others})
+
+    def stored():
+        return rows(increments.read_news_events(spark, scratch), ["GLOBALEVENTID", "NumMentions"])
+
+    first, second = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    increments.merge_news_events(spark, scratch, events())
+    assert stored() == []
+    increments.merge_news_events(spark, scratch, events((1, 5, first), (11, 5, first), (12, 5, first)))
+    update = events((12, 7, second), (21, 1, second), (11, 9, dt.date(2019, 1, 1)))
+    with monkeypatch.context() as patched:
+        patched.setattr(increments, "write_next_version", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            increments.merge_news_events(spark, scratch, update)
+    assert stored() == [(1, 5), (11, 5), (12, 5)]
+    increments.merge_news_events(spark, scratch, update)
+    assert stored() == [(1, 5), (11, 5), (12, 7), (21, 1)]
+    written = {row["part"] for row in spark.read.parquet(f"{scratch}/rows").select("part").distinct().collect()}
+    assert written == {"0-2", "1-2", "1-3", "2-3"}
+
+
 def test_news_stream_equals_batch_and_restarts_without_duplicates(spark, small_raw_dir, scratch):
     first = news_stream.news_stream_staging(spark, small_raw_dir, out_dir=scratch)
     again = news_stream.news_stream_staging(spark, small_raw_dir, out_dir=scratch)
