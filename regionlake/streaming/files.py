@@ -14,11 +14,14 @@ def table_files(spark: SparkSession, raw_dir: str, table: str) -> tuple[str, str
     return raw_dir, table
 
 
-def file_stream(spark: SparkSession, schema: str, folder: str, pattern: str = "*", files_per_trigger: int = 1) -> DataFrame:
-    """Rows of the Parquet files arriving in ``folder`` whose names match ``pattern``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
-    )
+def file_stream(spark: SparkSession, schema: str, folder: str, pattern: str = "*", files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of the Parquet files arriving in ``folder`` whose names match ``pattern``.
+
+    All waiting files make one batch, unless ``files_per_trigger`` limits it:
+    a batch may touch every stored day, so many small ones would take a
+    backlog's cost times their number.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over news export files as they arrive.
 
 Both jobs read a folder (or file pattern) of daily export files as a file
-stream, one file per micro-batch by default, and run until the files
-present have been processed (``availableNow``).  Progress is kept in a
+stream, all waiting files in one micro-batch by default, and run until the
+files present have been processed (``availableNow``).  Progress is kept in a
 checkpoint folder: a stopped job restarts from the last committed batch.
 
 * :func:`stage_news_stream` appends staged rows to a table partitioned by
@@ -38,7 +38,7 @@ RAW_NEWS_FILE = "news_events.parquet"
 NEWS_LOAD_DDL = STAGED_SCHEMAS["news"] + ", load_day date"
 
 
-def news_file_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_trigger: int = 1) -> DataFrame:
+def news_file_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_trigger: int | None = None) -> DataFrame:
     """Raw news rows from Parquet export files arriving in ``folder`` whose names match ``pattern``."""
     return file_stream(spark, NEWS_DDL, folder, pattern, files_per_trigger)
 
@@ -50,7 +50,7 @@ def stage_news_stream(
     table_path: str,
     checkpoint: str,
     pattern: str = "*",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> None:
     """Stage arriving news rows with their load day and append them, partitioned by country."""
     stream = news_file_stream(spark, folder, pattern, files_per_trigger)
@@ -86,14 +86,14 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
     """Store the batch's sums by event day, then count the days that it touches anew."""
     sums = event_partials(batch).withColumn("batch_id", F.lit(batch_id))
     write_partitions(sums, f"{root}/partials", ["date", "batch_id"])
-    touched = [r["date"] for r in batch.select("date").distinct().collect()]
+    stored = spark.read.schema(sums.schema).parquet(f"{root}/partials")
+    touched = [r["date"] for r in stored.where(F.col("batch_id") == batch_id).select("date").distinct().collect()]
     known = [d for d in touched if d is not None]
     in_touched = F.col("date").isin(known) if known else F.lit(False)
     if None in touched:
         in_touched = in_touched | F.col("date").isNull()
     # only the folders of these days are read
-    partials = spark.read.schema(sums.schema).parquet(f"{root}/partials").where(in_touched)
-    measures = measures_from_partials(merge_event_partials(partials))
+    measures = measures_from_partials(merge_event_partials(stored.where(in_touched)))
     write_partitions(measures, f"{root}/metrics", ["date"])
 
 
@@ -103,7 +103,7 @@ def news_metrics_stream(
     crosswalk_clean: DataFrame,
     root: str,
     pattern: str = "*",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> None:
     """Keep per-country daily news measures current as export files arrive."""
     staged = news_frame(news_file_stream(spark, folder, pattern, files_per_trigger), crosswalk_clean)

@@ -39,3 +39,12 @@ def test_cases_of_the_next_year_stay_in_the_daily_fact(spark, folder, small_raw_
 def test_streams_read_every_part_file(spark, folder, small_raw_dir):
     streamed = news_stream.news_stream_staging(spark, folder)
     assert streamed.count() == staging.stage_news(spark, small_raw_dir).count() > 0
+
+
+def test_waiting_files_make_one_batch_of_news_measures(spark, folder, scratch):
+    found = news_stream.news_stream_metrics(spark, folder, out_dir=scratch)
+    assert [r[0] for r in spark.read.parquet(f"{scratch}/partials").select("batch_id").distinct().collect()] == [0]
+    counts = [name for name, kind in found.dtypes if kind != "double"]
+    expected = Warehouse(spark, folder).feed_news.select(*counts)
+    assert found.count() == expected.count() > 0
+    assert found.select(*counts).exceptAll(expected).count() == 0
