@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from regionlake.plans import staging
 from regionlake.plans.warehouse import Warehouse
 from regionlake.schemas import ALL_TABLES
+from regionlake.streaming import cases as cases_stream
 from regionlake.streaming import news as news_stream
 
 
@@ -48,3 +49,10 @@ def test_waiting_files_make_one_batch_of_news_measures(spark, folder, scratch):
     expected = Warehouse(spark, folder).feed_news.select(*counts)
     assert found.count() == expected.count() > 0
     assert found.select(*counts).exceptAll(expected).count() == 0
+
+
+def test_waiting_files_make_one_batch_of_cases(spark, folder, scratch):
+    found = cases_stream.cases_stream_upsert(spark, folder, out_dir=scratch)
+    batches = spark.read.parquet(f"{scratch}/_work/batches")
+    assert [r[0] for r in batches.select("batch_id").distinct().collect()] == [0]
+    assert found.count() == Warehouse(spark, folder).cases.where("date IS NOT NULL").select("key", "date").distinct().count() > 0
