@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -65,6 +66,22 @@ def test_tokens_match_the_tokenizers_library(spark, documents, nothing):
     assert bpe.Bpe(definition).decode(other.encode("\U0001f600").ids[:1]) == "\ufffd"
 
 
+def test_new_words_are_merged_together(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        coder = bpe.Bpe(file.read())
+    monkeypatch.setattr(coder, "merge", lambda piece: pytest.fail(f"{piece} was merged on its own"), raising=True)
+    # made-up texts of endings, blanks, other scripts and special tokens in any order
+    parts = ["'", "'s", "'re", "'ll", " ", "  ", "\n", "\x1c", "\u00a0", "a", "re", "s", "17", "\u00b2", "\u00e9", "\u4e2d", "\U0001f600", "!!", "<|endoftext|>"]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3000)] + [sentence("aa", k) for k in range(50)] + [None]
+    expected = [x.ids for x in Tokenizer.from_file(path).encode_batch([x or "" for x in texts], add_special_tokens=False)]
+    coded = coder.encode(pa.array(texts, pa.string()))
+    assert coded.to_pylist() == expected
+    assert coder.decode_all(coded).to_pylist() == [x or "" for x in texts]
+    assert coder.decode_all(pa.array([expected[-2], None, [], coded[-2].as_py()], pa.list_(pa.int32()))).to_pylist() == [texts[-2], "", "", texts[-2]]
+
+
 def test_rates_reach_the_targets(spark, labelled, nothing):
     rows = [(k, sentence(name, k, 20 + k % 30), name) for k, name in enumerate(["aa"] * 60 + ["bb"] * 25 + ["cc"] * 15)]
     frame = spark.createDataFrame([*rows, (1000, None, None), (1001, "", None)], "doc_id long, text string, lang string")
