@@ -2,9 +2,13 @@
 
 A rule allows or blocks a host with all its subdomains below a path; the longest
 rule that fits decides.  For the other addresses, one smoothed variable-order
-Markov model is fitted to the accepted and one to the rejected addresses of a
-bounded sample.  The difference of an address's log-likelihoods, divided by its
-length, is held against a threshold calibrated on addresses kept back.
+Markov model is fitted to the accepted and one to the rejected addresses.  The
+difference of an address's log-likelihoods, divided by its length, is held
+against a threshold calibrated on a fifth of the addresses, which is kept back.
+
+Spark counts what follows what in all addresses.  Longer contexts are known by
+``CONTEXT_BITS`` of a hash, and the ratios that calibrate the threshold are
+counted in steps of ``1 / STEPS``: so neither grows with the number of addresses.
 
 Characters are UTF-8 bytes.  Defined results: null, or no ``://``: host and path
 are empty; an empty address is allowed; without both accepted and rejected
@@ -18,14 +22,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionlake.llm.sampling import bounded_sample
-from regionlake.llm.textarrays import byte_blocks, row_sums
+from regionlake.llm.textarrays import byte_blocks, mix, row_sums
 
 ORDER = 4
-SAMPLE_ROWS = 40_000
+CONTEXT_BITS = 18
+STEPS = 10_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -64,17 +69,17 @@ class MarkovModel:
     times has probability (k + t * shorter) / (n + t).
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
+        """``counts`` holds, for each order, the runs of bytes seen, as :func:`grams` numbers them, and how often."""
         self.grams: list[tuple[np.ndarray, np.ndarray]] = []
         self.contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        codes = [np.zeros(0, np.uint64)] + [x for _, block, offsets in byte_blocks(texts) for x in [grams(block, offsets)]]
-        whole = np.concatenate([x.reshape(-1, ORDER + 1) for x in codes])
-        for order in range(ORDER + 1):
-            grams_seen, times = np.unique(whole[:, order], return_counts=True)
-            contexts, first = np.unique(grams_seen >> np.uint64(8), return_index=True)
-            ends = np.append(first[1:], len(grams_seen))
+        for seen, times in counts:
+            order = seen.argsort()
+            seen, times = seen[order], times[order]
+            contexts, first = np.unique(seen >> np.uint64(8), return_index=True)
+            ends = np.append(first[1:], len(seen))
             sums = np.concatenate(([0], np.cumsum(times)))
-            self.grams.append((grams_seen, times))
+            self.grams.append((seen, times))
             self.contexts.append((contexts, sums[ends] - sums[first], ends - first))
 
     def log_likelihoods(self, codes: np.ndarray) -> np.ndarray:
@@ -104,6 +109,8 @@ def grams(block: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         earlier = np.concatenate((np.zeros(min(back, len(block)), np.uint64), block[:-back].astype(np.uint64)))
         total = total + (np.where(place >= back, earlier, 0).astype(np.uint64) << np.uint64(8 * back))
         out[:, back] = total
+        if 8 * back > CONTEXT_BITS:
+            out[:, back] = mix(total >> np.uint64(8)) >> np.uint64(64 - CONTEXT_BITS) << np.uint64(8) | total & np.uint64(255)
     return out
 
 
@@ -124,20 +131,57 @@ def ratios(accepted: MarkovModel, rejected: MarkovModel, texts: pa.Array) -> np.
     return out
 
 
-def fit(labelled: DataFrame, address: str, accepted: str, sample_rows: int = SAMPLE_ROWS) -> UrlModel | None:
-    """Learn from about ``sample_rows`` addresses at most; every fifth calibrates the threshold.  None if a kind is missing."""
+def count_grams(known: DataFrame) -> dict[bool, MarkovModel]:
+    """The models of the accepted and of the rejected addresses."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind in (True, False):
+                for _, block, offsets in byte_blocks(batch["address"].filter(pc.equal(batch["accepted"], kind))):
+                    for order, codes in enumerate(grams(block, offsets).T):
+                        seen, times = np.unique(codes, return_counts=True)
+                        columns = [np.full(len(seen), kind), np.full(len(seen), order, np.int32), seen.astype(np.int64), times]
+                        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["accepted", "size", "gram", "times"])
+
+    counted = known.mapInArrow(run, "accepted boolean, size int, gram long, times long")
+    found = counted.groupBy("accepted", "size", "gram").agg(F.sum("times").alias("times")).toArrow()
+    accepted, size, gram, times = (found[name].to_numpy() for name in ("accepted", "size", "gram", "times"))
+    gram = gram.astype(np.uint64)
+    chosen = {kind: [(accepted == kind) & (size == order) for order in range(ORDER + 1)] for kind in (True, False)}
+    return {kind: MarkovModel([(gram[rows], times[rows]) for rows in orders]) for kind, orders in chosen.items()}
+
+
+def best_threshold(ratio: np.ndarray, accepted: np.ndarray, times: np.ndarray) -> int:
+    """Where to part ratios, whole numbers, so that the least share of both kinds is on the wrong side; the nearest to 0 of several."""
+    edges, place = np.unique(ratio, return_inverse=True)
+    below = {}
+    for kind in (True, False):
+        sums = np.concatenate(([0], np.cumsum(np.bincount(place, times * (accepted == kind), len(edges)))))
+        below[kind] = sums / max(sums[-1], 1)
+    cuts = np.unique(np.concatenate((edges, edges + 1, (edges[1:] + edges[:-1] + 1) // 2, [0])))
+    at = np.searchsorted(edges, cuts)
+    wrong = below[True][at] + 1 - below[False][at]
+    best = cuts[wrong <= wrong.min() + 1e-12]
+    return int(best[np.abs(best).argmin()])
+
+
+def fit(labelled: DataFrame, address: str, accepted: str) -> UrlModel | None:
+    """Learn from all addresses; a fifth of them calibrates the threshold.  None if a kind is missing."""
     known = labelled.select(F.col(address).alias("address"), F.col(accepted).alias("accepted")).dropna().distinct()
-    rows = sorted(map(tuple, bounded_sample(known, sample_rows).collect()))
-    kinds = {kind: [x for x, accepted in rows if accepted == kind] for kind in (True, False)}
-    if min(map(len, kinds.values())) < 2:
+    held = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
+    numbers = known.groupBy("accepted").agg(F.count(F.lit(1)).alias("all"), F.count_if(held).alias("held")).collect()
+    if len(numbers) < 2 or min(row["all"] for row in numbers) < 2:
         return None
-    models = {kind: MarkovModel(pa.array([x for k, x in enumerate(urls) if k % 5], pa.string())) for kind, urls in kinds.items()}
-    held = {kind: np.sort(ratios(models[True], models[False], pa.array(urls[::5], pa.string()))) for kind, urls in kinds.items()}
-    edges = np.unique(np.concatenate(list(held.values())))
-    cuts = np.concatenate((edges, (edges[1:] + edges[:-1]) / 2))
-    wrong = np.searchsorted(held[True], cuts) / len(held[True]) + 1 - np.searchsorted(held[False], cuts) / len(held[False])
-    best = cuts[wrong == wrong.min()]
-    return UrlModel(models[True], models[False], float(best[np.abs(best).argmin()]))
+    apart = all(0 < row["held"] < row["all"] for row in numbers)
+    models = count_grams(known.where(~held) if apart else known)
+    model = UrlModel(models[True], models[False], 0.0)
+    step = F.floor(log_ratio(known.sparkSession, model, F.col("address")) * STEPS)
+    ratios_held = (known.where(held) if apart else known).select("accepted", step.alias("step")).dropna()
+    found = ratios_held.groupBy("accepted", "step").count().toArrow()
+    if len(found) == 0:
+        return model
+    threshold = best_threshold(found["step"].to_numpy(), found["accepted"].to_numpy(), found["count"].to_numpy())
+    return UrlModel(models[True], models[False], threshold / STEPS)
 
 
 def log_ratio(spark: SparkSession, model: UrlModel, address: Column) -> Column:

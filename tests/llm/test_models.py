@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,14 @@ def test_rules_and_models_judge_urls(spark):
     assert url_filter.judge(frame.limit(0), rules).count() == 0
 
 
+def test_every_address_teaches_the_url_model(spark):
+    rows = spark.range(60_000).selectExpr("concat('site', id, '.org/page') AS address", "id % 2 = 0 AS accepted")
+    model = url_filter.fit(rows, "address", "accepted")
+    assert sum(x.contexts[0][1][0] for x in (model.accepted, model.rejected)) > 60_000 * 0.75 * len("site12345.org/page")
+    assert url_filter.best_threshold(np.array([-5, 3, 9]), np.array([False, True, True]), np.array([2, 1, 1])) == 0
+    assert url_filter.best_threshold(np.array([-9, -5, 3]), np.array([False, True, True]), np.array([2, 1, 1])) == -5
+
+
 def test_fingerprints_follow_the_terms(spark):
     texts = [sentence("aa", k % 20, 60) for k in range(40)] + [None, "", "9 8"]
     frame = spark.createDataFrame([(k, x, (x or "").upper()) for k, x in enumerate(texts)], "doc_id long, text string, other string")
