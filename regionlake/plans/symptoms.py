@@ -50,10 +50,11 @@ class SearchStore:
         rows = self.spark.read.schema(FACT_DDL).parquet(f"{self.root}/rows")
         return rows.where(F.col("load") <= loads).select(*FACT_SEARCH_COLUMNS)
 
-    def add(self, searches: DataFrame, names: list[str], load: int | None = None, rebalance: bool = True) -> None:
+    def add(self, searches: DataFrame, names: list[str], load: int | None = None) -> None:
         """Add staged search rows; symptoms among ``names`` that are not known yet get the next ids, in name order.
 
-        A caller that may repeat itself after a stop numbers its loads from 1;
+        The rows come as they were staged, dealt out by country, and each task
+        writes what it reads.  A caller that may repeat itself after a stop numbers its loads from 1;
         one that was taken in already is not taken in again.
         """
         load = load or self.loads() + 1
@@ -67,7 +68,7 @@ class SearchStore:
         # few rows: at most one for each column that the publisher ever had
         symptoms = known.unionByName(new).coalesce(1)
         rows = fact_searches_frame(searches, symptoms)
-        write_table(rows, f"{self.root}/rows/load={load}", "country_code", count_rows=False, rebalance=rebalance)
+        write_table(rows, f"{self.root}/rows/load={load}", "country_code", count_rows=False, rebalance=False)
         write_table(symptoms, f"{self.root}/symptoms/version={load}", count_rows=False)
 
     def take_in_symptoms(self, wide: DataFrame, region_keys: DataFrame) -> None:
@@ -80,7 +81,7 @@ class SearchStore:
         if names:
             columns = wide.select("key", "date", *[F.col(f"`{SEARCH_PREFIX}{name}`") for name in names])
             packed = staging.search_wide_frame(columns, region_keys, for_files=True)
-            self.add(staging.searches_frame(packed, names), names, rebalance=False)
+            self.add(staging.searches_frame(packed, names), names)
 
     def summary(self, known_loads: int) -> DataFrame:
         """Rows per symptom; those that came after the first ``known_loads`` loads are new."""
