@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from regionlake.plans import symptoms
+from regionlake.plans import staging, symptoms, warehouse
 from regionlake.plans.symptoms import SearchStore, refresh_searches
 from regionlake.plans.warehouse import Warehouse
+from regionlake.sources.sinks import write_table
 
 WIDE = "key string, date string, search_trends_cough string, search_trends_acne string"
 NEW = "search_trends_anxiety string, search_trends_bruise string"
@@ -88,3 +89,19 @@ def test_no_symptoms_give_an_empty_fact(spark, scratch, keys, whole):
     store = SearchStore(spark, scratch)
     assert refresh_searches(store, whole.select("key", "date"), keys).isEmpty()
     assert store.fact().isEmpty()
+
+
+def test_staged_rows_are_not_moved_again(spark, scratch, small_raw_dir, monkeypatch):
+    """Moved by country, all rows of a country that one task read would meet in one task again."""
+    written = {}
+
+    def spy(df, path, *args, **kwargs):
+        written[path.rsplit("/", 1)[1]] = kwargs.get("rebalance", True)
+        return write_table(df, path, *args, **kwargs)
+
+    for module in (symptoms, warehouse):
+        monkeypatch.setattr(module, "write_table", spy)
+    warehouse.run_warehouse(spark, small_raw_dir, out_dir=scratch)
+    searches = staging.read_staged(spark, f"{scratch}/staged", "searches")
+    SearchStore(spark, f"{scratch}/store").add(searches, ["cough"])
+    assert not written["fact_searches"] and not written["load=1"]
