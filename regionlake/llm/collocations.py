@@ -113,30 +113,38 @@ def distinct_suffixes(codes: np.ndarray, pieces: np.ndarray, vocabulary: int, de
     return np.stack([column[at] for column in columns]), counts
 
 
+def packed_suffixes(lang: str, texts: pa.Array, depth: int, groups: int, long: list[str]) -> pa.RecordBatch | None:
+    """The suffixes of one chunk; on its own, so that nothing of a chunk is kept while the next one is dealt."""
+    words, codes, pieces = word_codes(texts)
+    if len(codes) == 0:
+        return None
+    leaves, counts = distinct_suffixes(codes, pieces, len(words), depth)
+    hashes = np.append(pd.util.hash_array(words.to_numpy(zero_copy_only=False)), np.uint64(0))
+    frequent = np.append(pc.is_in(words, pa.array(long, words.type)).to_numpy(zero_copy_only=False), False)
+    prefix, too_long = hashes[leaves[0]], frequent[leaves[0]]
+    for row in leaves[1:]:
+        prefix = np.where(too_long, prefix * np.uint64(0x9E3779B97F4A7C15) + hashes[row], prefix)
+        too_long &= frequent[row]
+    group = (prefix ^ (prefix >> np.uint64(32))) % np.uint64(groups)
+    order = np.argsort(group, kind="stable")
+    group = group[order]
+    starts = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1))
+    bounds = pa.array(np.append(starts, len(group)), pa.int64())
+    words = pa.concat_arrays([words, pa.array([""], words.type)])
+    packed = [pc.binary_join(pa.LargeListArray.from_arrays(bounds, words.take(pa.array(row[order] % len(words)))), LINE_FEED) for row in leaves]
+    columns = {"lang": pa.repeat(lang, len(starts)), "group": group[starts].astype(np.int64)}
+    columns |= {f"word{k}": column.cast(pa.string()) for k, column in enumerate(packed)}
+    columns["counts"] = pa.LargeListArray.from_arrays(bounds, pa.array(counts[order].astype(np.int32))).cast(pa.list_(pa.int32()))
+    return pa.RecordBatch.from_pydict(columns)
+
+
 def deal_suffixes(batches: Iterator[pa.RecordBatch], depth: int, groups: int, long: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
     """The suffixes of each chunk with their counts, packed into one row for each group that gets some."""
     for lang, texts in chunks(batches):
-        words, codes, pieces = word_codes(texts)
-        if len(codes) == 0:
-            continue
-        leaves, counts = distinct_suffixes(codes, pieces, len(words), depth)
-        hashes = np.append(pd.util.hash_array(words.to_numpy(zero_copy_only=False)), np.uint64(0))
-        frequent = np.append(pc.is_in(words, pa.array(long.get(lang, []), words.type)).to_numpy(zero_copy_only=False), False)
-        prefix, too_long = hashes[leaves[0]], frequent[leaves[0]]
-        for row in leaves[1:]:
-            prefix = np.where(too_long, prefix * np.uint64(0x9E3779B97F4A7C15) + hashes[row], prefix)
-            too_long &= frequent[row]
-        group = (prefix ^ (prefix >> np.uint64(32))) % np.uint64(groups)
-        order = np.argsort(group, kind="stable")
-        group = group[order]
-        starts = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1))
-        bounds = pa.array(np.append(starts, len(group)), pa.int64())
-        words = pa.concat_arrays([words, pa.array([""], words.type)])
-        packed = [pc.binary_join(pa.LargeListArray.from_arrays(bounds, words.take(pa.array(row[order] % len(words)))), LINE_FEED) for row in leaves]
-        columns = {"lang": pa.repeat(lang, len(starts)), "group": group[starts].astype(np.int64)}
-        columns |= {f"word{k}": column.cast(pa.string()) for k, column in enumerate(packed)}
-        columns["counts"] = pa.LargeListArray.from_arrays(bounds, pa.array(counts[order].astype(np.int32))).cast(pa.list_(pa.int32()))
-        yield pa.RecordBatch.from_pydict(columns)
+        packed = packed_suffixes(lang, texts, depth, groups, long.get(lang, []))
+        if packed is not None:
+            yield packed
+            del packed
 
 
 def subtree_phrases(table: pa.Table, depth: int, least: int, long: dict[str, list[str]]) -> pa.Table:
