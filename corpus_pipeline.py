@@ -65,10 +65,13 @@ def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with the token ids of each text, their number, and whether they decode to the same text."""
+    """The documents with the token ids of each text, their number, and whether they decode to the same text.
+
+    The ids are written before they are decoded, so a task needs one Python worker at a time, not two.
+    """
     definition = queries.vocabulary_text()
     docs = docs.drop("ids", "n_tokens", "lossless")
-    coded = docs.withColumn("ids", bpe.encode(spark, definition, F.col("text")))
+    coded = written(docs.withColumn("ids", bpe.encode(spark, definition, F.col("text"))), "tokens")
     same = bpe.decode(spark, definition, F.col("ids")) == F.coalesce("text", F.lit(""))
     return coded.withColumns({"n_tokens": F.size("ids").cast("long"), "lossless": same})
 

@@ -54,7 +54,7 @@ def byte_letters() -> dict[str, int]:
 @cache
 def character_kinds() -> np.ndarray:
     """The kind of every character, by its number."""
-    every = "".join(map(chr, range(0x110000)))
+    every = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     kinds = np.full(len(every), OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (BLANK, r"\s+")):
         for run in regex.finditer(pattern, every):
@@ -291,28 +291,18 @@ class Bpe(Tokens):
         ]
 
 
-_LOADED: dict[type, tuple[int, Tokens]] = {}
-
-
-def _loaded(kind: type[Tokens], definition: str) -> Tokens:
-    """One vocabulary of a kind per worker process, kept over its tasks."""
-    key = hash(definition)
-    if _LOADED.get(kind, (None,))[0] != key:
-        _LOADED[kind] = key, kind(definition)
-    return _LOADED[kind][1]
-
-
 def encode(spark: SparkSession, definition: str, text: Column) -> Column:
     """The token ids of a text column, as an array of int.
 
     ``definition`` is the content of a ``tokenizer.json`` file of kind
-    byte-level BPE; it is broadcast, so the executors need no such file.
+    byte-level BPE.  It is read once, here, and its tables are broadcast: they
+    take a small part of the memory that reading it takes.
     """
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast(Bpe(definition))
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(Bpe, shared.value)
+        bpe = shared.value
         for texts in batches:
             yield bpe.encode(texts)
 
@@ -321,12 +311,12 @@ def encode(spark: SparkSession, definition: str, text: Column) -> Column:
 
 def decode(spark: SparkSession, definition: str, ids: Column) -> Column:
     """The text that a column of token ids stands for; null ids give the empty text."""
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast(Tokens(definition))
 
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(Tokens, shared.value)
+        tokens = shared.value
         for lists in batches:
-            yield bpe.decode_all(lists)
+            yield tokens.decode_all(lists)
 
     return run(ids)

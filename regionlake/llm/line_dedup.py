@@ -234,7 +234,8 @@ def drop_repeated_blocks(frame: DataFrame, key: str = "doc_id", text: str = "tex
     frame = frame.drop("removed_lines")
     of, found, cut = unused(frame, "of", "found", "cut")
     blocks = repeated_blocks(frame, key, text, least_words, line_words).select(F.col("doc_id").alias(of), F.col("blocks").alias(found))
-    without = F.arrow_udf(without_blocks, "struct<text: string, removed_lines: int>")
+    # not deterministic: else a filter on the result would have it computed twice, by two Python workers a task
+    without = F.arrow_udf(without_blocks, "struct<text: string, removed_lines: int>").asNondeterministic()
     joined = frame.join(blocks, F.col(key) == F.col(of), "left")
     joined = joined.withColumn(cut, F.when(F.col(found).isNotNull(), without(F.col(text), F.col(found))))
     columns = [F.when(F.col(cut).isNull(), F.col(x)).otherwise(F.col(cut)["text"]).alias(x) if x == text else F.col(x) for x in frame.columns]

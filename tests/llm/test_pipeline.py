@@ -40,6 +40,13 @@ def test_repeated_passages_copies_and_scraps_go(spark):
     assert found[3].text == prose(14, 100) and found[3].n_chars == len(found[3].text)
 
 
+def test_a_task_needs_one_python_worker(spark):
+    docs = stage_input(spark, [(1, prose(1, 50)), (2, prose(1, 50)), (3, prose(3, 50))])
+    for stage in (corpus_pipeline.cut_repeated_passages, corpus_pipeline.tokenize):
+        plan = stage(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
 def test_columns_of_the_same_names_stay(spark):
     docs = stage_input(spark, [(1, prose(1, 50)), (2, prose(1, 50)), (3, prose(3, 50))])
     more = docs.selectExpr("*", *[f"'mine' AS {name}" for name in ("node", "of", "copy", "found", "cut", "times", "component_id")])
